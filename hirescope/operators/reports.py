@@ -155,3 +155,62 @@ def order_report(
         .unionByName(_positioned(skills, "skill_demand", "skill", "jobs",
                                  [F.col("jobs").desc(), F.col("skill").asc_nulls_last()]))
     )
+
+
+def repost_candidates(postings: DataFrame, max_days: int = 7) -> DataFrame:
+    """Link each posting to the next one with the same company and title within ``max_days``.
+
+    Rows of a (company, title) are ordered by posting time, then job id (NULL
+    last), then row id. A hot company could make one such group huge, so the
+    successor is found inside fixed ``max_days``-wide time buckets; the last
+    row of a bucket takes the first row of the next bucket, found by a join
+    of one row per bucket. A successor further than one bucket away is more
+    than ``max_days`` later and never qualifies.
+    """
+    keys = ["company_name", "job_title"]
+    span = max_days * 86_400_000_000
+    p = postings.filter(
+        F.col("company_name").isNotNull() & F.col("job_title").isNotNull() & F.col("date_posted").isNotNull()
+    ).select(*keys, "_row_id", "job_id", "date_posted").withColumn(
+        "_b", F.floor(F.unix_micros("date_posted") / F.lit(span))
+    )
+    order = [F.col("date_posted").asc(), F.col("job_id").asc_nulls_last(), F.col("_row_id").asc()]
+    w = Window.partitionBy(*keys, "_b").orderBy(*order)
+    within = p.select(
+        "*",
+        F.lead("_row_id").over(w).alias("next_row_id"),
+        F.lead("job_id").over(w).alias("next_job_id"),
+        F.lead("date_posted").over(w).alias("_next_ts"),
+        F.lead(F.lit(1)).over(w).isNotNull().alias("_has_next"),
+    )
+    heads = (
+        p.withColumn("_rank", F.row_number().over(w))
+        .filter(F.col("_rank") == 1)
+        .select(
+            *keys,
+            (F.col("_b") - 1).alias("_b"),
+            F.col("_row_id").alias("_h_row_id"),
+            F.col("job_id").alias("_h_job_id"),
+            F.col("date_posted").alias("_h_ts"),
+        )
+    )
+    tails = (
+        within.filter(~F.col("_has_next"))
+        .select(*keys, "_b", "_row_id", "job_id", "date_posted")
+        .join(heads, [*keys, "_b"])
+        .select(
+            "_row_id",
+            "job_id",
+            "date_posted",
+            F.col("_h_row_id").alias("next_row_id"),
+            F.col("_h_job_id").alias("next_job_id"),
+            F.col("_h_ts").alias("_next_ts"),
+        )
+    )
+    linked = within.filter("_has_next").select(
+        "_row_id", "job_id", "date_posted", "next_row_id", "next_job_id", "_next_ts"
+    ).unionByName(tails)
+    gap = (F.unix_micros("_next_ts") - F.unix_micros("date_posted")).cast("double") / F.lit(3.6e9)
+    return linked.withColumn("gap_hours", gap).filter(F.col("gap_hours") <= max_days * 24.0).select(
+        "_row_id", "next_row_id", "job_id", "next_job_id", "gap_hours"
+    )

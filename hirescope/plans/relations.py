@@ -51,7 +51,8 @@ class Relations:
 
     @cached_property
     def joined_skills(self) -> DataFrame:
-        return marts.join_skills(self.postings, self.skills)
+        """Skill rows of latest versions, with posting month and industry along."""
+        return marts.join_skills(self.postings, self.skills, ["date_posted", "company_industry"])
 
     @cached_property
     def posting_skill_sets(self) -> DataFrame:
