@@ -62,16 +62,17 @@ def company_identity_components(postings: DataFrame) -> DataFrame:
 def weighted_rank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_rounds: int = 300,
-    check_every: int = 10,
+    tol: float = 1e-9,
+    max_rounds: int = 400,
+    check_every: int = 4,
 ) -> DataFrame:
     """PageRank on an undirected weighted graph ``(a, b, weight)``.
 
     r(v) = (1 - d)/N + d * sum over neighbours u of r(u) w(u,v) / W(u), where
     W(u) is the total weight at u. Every node has an edge, so rank mass is
     conserved and sums to 1. Stops when the L1 change over a round drops
-    below ``tol``. Returns ``(node, rank)``.
+    below ``tol``, checked (and checkpointed, which keeps each round's plan
+    small) every ``check_every`` rounds. Returns ``(node, rank)``.
     """
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "weight")

@@ -279,11 +279,12 @@ def monthly_combine(partials: DataFrame) -> DataFrame:
     )
 
 
-_LATEST_ORDER = [
-    F.col("_ts").desc_nulls_last(),
-    F.col("file_name").desc_nulls_last(),
-    F.col("line_no").desc_nulls_last(),
-]
+def _latest_order() -> list[F.Column]:
+    return [
+        F.col("_ts").desc_nulls_last(),
+        F.col("file_name").desc_nulls_last(),
+        F.col("line_no").desc_nulls_last(),
+    ]
 
 
 def _typed_lines(lines: DataFrame) -> DataFrame:
@@ -306,7 +307,7 @@ def _typed_lines(lines: DataFrame) -> DataFrame:
 def latest_partial(batch: DataFrame) -> DataFrame:
     """The batch's latest line per non-NULL id, typed, with its file and line."""
     lines = _posting_lines(batch).filter(F.col("id").isNotNull())
-    return _typed_lines(first_per_key(lines, ["id"], _LATEST_ORDER))
+    return _typed_lines(first_per_key(lines, ["id"], _latest_order()))
 
 
 def latest_combine(partials: DataFrame) -> DataFrame:
