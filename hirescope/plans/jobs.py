@@ -31,7 +31,7 @@ from hirescope.operators import (
 from hirescope.plans import ingest, refresh
 from hirescope.plans.relations import Relations
 from hirescope.schemas import RAW_POSTING_COLUMNS, STAGED_POSTING_COLUMNS
-from hirescope.session import run_folder, use_utc
+from hirescope.session import run_folder, prepare_session
 from hirescope.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -45,17 +45,17 @@ def _rel(spark: SparkSession, tables_dir: str) -> Relations:
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return tables.read_raw_postings(spark, tables_dir)
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return tables.read_landed_responses(spark, tables_dir)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return tables.read_feed_lines(spark, tables_dir)
 
 
@@ -452,7 +452,7 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_load_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     run = run_folder(spark, "weekly")
     r = Relations.from_folder(spark, tables_dir)
     checks, rejected = refresh.weekly_load_and_refresh(

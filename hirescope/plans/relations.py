@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import marts, staging
-from hirescope.session import use_utc
+from hirescope.session import prepare_session
 from hirescope.sources import tables
 
 
@@ -27,7 +27,7 @@ class Relations:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, persist: bool = False) -> "Relations":
-        use_utc(spark)
+        prepare_session(spark)
         return cls(
             tables.read_raw_postings(spark, root), tables.read_raw_skills(spark, root), persist
         )

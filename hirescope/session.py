@@ -16,9 +16,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (days and months are UTC)."""
+def prepare_session(spark: SparkSession) -> None:
+    """Session settings every job relies on.
+
+    Days and months are UTC, so the session time zone is pinned to UTC. A
+    feed object that repeats a key keeps the last value, as JSON readers
+    commonly do, instead of failing to parse.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _is_local(spark: SparkSession) -> bool:
