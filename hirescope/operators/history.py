@@ -141,23 +141,32 @@ def version_field_changes(raw_postings: DataFrame) -> DataFrame:
 
 
 def duplicate_raw_versions(raw_postings: DataFrame, raw_skills: DataFrame) -> DataFrame:
-    """Versions stored more than once, whether the copies agree, and their skill rows."""
-    all_cols = F.struct(*[F.col(c) for c in raw_postings.columns])
-    dups = (
+    """Versions stored more than once, whether the copies agree, and their skill rows.
+
+    Repeated ``_row_id`` values are found on the key alone; only the rows of
+    those versions are then compared column by column, so the wide rows of
+    the whole history never move through a shuffle.
+    """
+    repeated = (
         raw_postings.groupBy("_row_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(all_cols).alias("_variants"),
-        )
+        .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
+    all_cols = F.struct(*[F.col(c) for c in raw_postings.columns])
+    variants = (
+        raw_postings.join(repeated.select("_row_id"), "_row_id", "left_semi")
+        .groupBy("_row_id")
+        .agg(F.count_distinct(all_cols).alias("_variants"))
+    )
     skills = (
         raw_skills.filter(F.col("_parent_row_id").isNotNull())
+        .join(repeated.select(F.col("_row_id").alias("_parent_row_id")), "_parent_row_id", "left_semi")
         .groupBy("_parent_row_id")
         .agg(F.count(F.lit(1)).alias("skill_rows"))
     )
     return (
-        dups.join(skills, dups["_row_id"] == skills["_parent_row_id"], "left")
+        repeated.join(variants, "_row_id")
+        .join(skills, F.col("_row_id") == F.col("_parent_row_id"), "left")
         .select(
             "_row_id",
             "copies",

@@ -59,17 +59,20 @@ def posting_attribute_mix(postings: DataFrame) -> DataFrame:
 def company_monthly_activity(postings: DataFrame) -> DataFrame:
     """Postings per (company, month) and the company's share of the month.
 
-    Counts are aggregated first (one row per company and month), so the
-    month total is a window over already-aggregated rows.
+    Month totals (NULL-name rows included) are a second aggregate of the
+    per-company counts with one row per month, joined back on the month; a
+    window partitioned by month would leave only one task per month.
     """
     per_company = postings.groupBy(
         "company_name", month_start("date_posted").alias("month_start")
     ).agg(F.count(F.lit(1)).alias("postings"))
-    month_total = F.sum("postings").over(Window.partitionBy("month_start"))
-    return (
-        per_company.withColumn("share", F.col("postings") / month_total)
-        .filter(F.col("company_name").isNotNull())
-        .select("company_name", "month_start", "postings", "share")
+    totals = per_company.groupBy("month_start").agg(F.sum("postings").alias("_total"))
+    named = per_company.filter(F.col("company_name").isNotNull())
+    return named.join(totals, named["month_start"].eqNullSafe(totals["month_start"])).select(
+        "company_name",
+        named["month_start"],
+        "postings",
+        (F.col("postings") / F.col("_total")).alias("share"),
     )
 
 
