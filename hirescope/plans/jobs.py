@@ -51,12 +51,12 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
-    return tables.read_landed_responses(spark, tables_dir)
+    return tables.spread(tables.read_landed_responses(spark, tables_dir))
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
-    return tables.read_feed_lines(spark, tables_dir)
+    return tables.spread(tables.read_feed_lines(spark, tables_dir))
 
 
 def _searches(spark: SparkSession, tables_dir: str) -> DataFrame:

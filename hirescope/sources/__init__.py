@@ -8,6 +8,7 @@ from hirescope.sources.tables import (
     read_response_files,
     read_search_profiles,
     read_table,
+    spread,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "read_response_files",
     "read_search_profiles",
     "read_table",
+    "spread",
 ]

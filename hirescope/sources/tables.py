@@ -63,3 +63,17 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
         .text(path)
         .selectExpr("_metadata.file_path AS file_name", "value AS body")
     )
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks before heavy per-row work.
+
+    A few large files of JSON text (one response body can hold a hundred
+    postings) may arrive as very few input splits, leaving the parsing to a
+    few tasks. Only such inputs are redistributed (round robin); inputs that
+    already have enough splits are returned as they are.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
