@@ -30,6 +30,23 @@ from hirescope.functions.text import delete_lone_surrogates, stable_key
 from hirescope.schemas import FEED_FIELDS, RAW_POSTING_COLUMNS
 
 
+def where_once(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, evaluating it once per row.
+
+    A plain filter is pushed below the projections under it, and Catalyst
+    inlines their expressions into the condition: a shape test of cleaned JSON
+    text would then clean and parse a whole response body again for every
+    place the text is referenced (over twenty times for the file report).
+    Here the test is computed in a projection, where common subexpressions are
+    shared, and rows are kept by a generator that yields the row when the test
+    holds and nothing otherwise; the optimizer does not move a generator's
+    condition below the projection it reads.
+    """
+    cols = df.columns
+    tested = df.select("*", F.coalesce(condition, F.lit(False)).alias("_keep"))
+    return tested.select(F.inline(F.when(F.col("_keep"), F.array(F.struct(*cols)))))
+
+
 def load_id(ts: Column) -> Column:
     """Load id of an extraction instant: ``<unix seconds>.<six-digit micros>``."""
     us = F.unix_micros(ts)
@@ -42,14 +59,10 @@ def response_elements(responses: DataFrame) -> DataFrame:
     Adds ``record_pos`` (0-based) and ``record`` (the element's JSON text, with
     lone surrogate escapes deleted). Other bodies give no rows.
     """
-    clean = delete_lone_surrogates(F.col("body"))
-    return (
-        responses.withColumn("_clean", clean)
-        .filter(is_json_array(F.col("_clean")))
-        .select(
-            *[c for c in responses.columns if c != "body"],
-            F.posexplode(F.from_json("_clean", "array<string>")).alias("record_pos", "record"),
-        )
+    clean = responses.withColumn("_clean", delete_lone_surrogates(F.col("body")))
+    return where_once(clean, is_json_array(F.col("_clean"))).select(
+        *[c for c in responses.columns if c != "body"],
+        F.posexplode(F.from_json("_clean", "array<string>")).alias("record_pos", "record"),
     )
 
 
@@ -89,7 +102,7 @@ def feed_file_report(responses: DataFrame) -> DataFrame:
 def rejected_files(responses: DataFrame) -> DataFrame:
     """Files whose body is not a JSON array, with the reason."""
     report = feed_file_report(responses)
-    return report.filter(F.col("status") == "rejected").select(
+    return where_once(report, F.col("status") == "rejected").select(
         "file_name",
         "extracted_at",
         F.coalesce(
@@ -157,7 +170,7 @@ def raw_skill_rows(shaped: DataFrame, load: Column) -> DataFrame:
 def shape_responses(responses: DataFrame) -> DataFrame:
     """Posting objects of array bodies with fields and a row id per element."""
     el = response_elements(responses)
-    el = el.filter(is_json_object(F.col("record")))
+    el = where_once(el, is_json_object(F.col("record")))
     return assign_row_id(with_fields(el, "record"), "file_name", "record_pos")
 
 
@@ -191,11 +204,14 @@ def line_status(line: Column) -> Column:
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot become postings: blank, or not one complete JSON object."""
-    return (
-        lines.withColumn("reason", line_status(F.col("line")))
-        .filter(F.col("reason") != "posting")
-        .select("file_name", "line_no", "reason", "line")
-    )
+    graded = lines.withColumn("reason", line_status(F.col("line")))
+    return where_once(graded, F.col("reason") != "posting").select("file_name", "line_no", "reason", "line")
+
+
+def posting_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are one JSON object, with their cleaned text as ``_text``."""
+    clean = lines.withColumn("_text", delete_lone_surrogates(F.col("line")))
+    return where_once(clean, is_json_object(F.col("_text")))
 
 
 def shape_lines(lines: DataFrame) -> DataFrame:
@@ -204,15 +220,11 @@ def shape_lines(lines: DataFrame) -> DataFrame:
     Identical lines of one file share a row id (a repeated export line is the
     same version); different lines or files never do.
     """
-    clean = lines.withColumn("_text", delete_lone_surrogates(F.col("line"))).filter(
-        is_json_object(F.col("_text"))
-    )
+    clean = posting_lines(lines)
     return assign_row_id(with_fields(clean, "_text"), "file_name", "_text")
 
 
 def line_fields(lines: DataFrame) -> DataFrame:
     """Posting lines with their 18 fields (no row id), for per-field reports."""
-    clean = lines.withColumn("_text", delete_lone_surrogates(F.col("line"))).filter(
-        is_json_object(F.col("_text"))
-    )
+    clean = posting_lines(lines)
     return with_fields(clean, "_text")
