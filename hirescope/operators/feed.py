@@ -111,13 +111,35 @@ def rejected_files(responses: DataFrame) -> DataFrame:
     )
 
 
-def with_fields(records: DataFrame, text_col: str) -> DataFrame:
-    """Add the 18 kept feed fields as text columns parsed from ``text_col``."""
+def project_fields(records: DataFrame, text_col: str) -> DataFrame:
+    """Add the 18 kept feed fields as text columns parsed from ``text_col``.
+
+    Every other key of the object is dropped; a kept key that is absent or
+    JSON null reads as NULL, so objects with fewer keys still fit.
+    """
     return records.withColumn("_f", feed_fields(F.col(text_col))).select(
         "*", *[F.col(f"_f.{c}").alias(c) for c in FEED_FIELDS]
     ).drop("_f")
 
 
+def stamp_load(
+    records: DataFrame,
+    load: Column,
+    extracted_at: Column,
+    search_title: Column,
+    search_location: Column,
+) -> DataFrame:
+    """Add the load's columns: ``_load_id``, extraction instant and search parameters."""
+    return records.withColumns(
+        {
+            "_load_id": load,
+            "extraction_timestamp": extracted_at,
+            "job_search_title": search_title,
+            "job_search_location": search_location,
+        }
+    )
+
+
 def raw_posting_rows(
     shaped: DataFrame,
     load: Column,
@@ -131,14 +153,11 @@ def raw_posting_rows(
     first listed type; ``locations_raw`` and ``ai_key_skills`` leave the row.
     """
     exprs = {
-        "_load_id": load,
         "location_city": first_city(F.col("locations_raw")),
         "employment_type": first_string_element(F.col("employment_type")),
-        "extraction_timestamp": extracted_at,
-        "job_search_title": search_title,
-        "job_search_location": search_location,
     }
-    return shaped.select(*[exprs.get(c, F.col(c)).alias(c) for c in RAW_POSTING_COLUMNS])
+    stamped = stamp_load(shaped, load, extracted_at, search_title, search_location)
+    return stamped.select(*[exprs.get(c, F.col(c)).alias(c) for c in RAW_POSTING_COLUMNS])
 
 
 def skill_list(text: Column) -> Column:
@@ -171,7 +190,7 @@ def shape_responses(responses: DataFrame) -> DataFrame:
     """Posting objects of array bodies with fields and a row id per element."""
     el = response_elements(responses)
     el = where_once(el, is_json_object(F.col("record")))
-    return assign_row_id(with_fields(el, "record"), "file_name", "record_pos")
+    return assign_row_id(project_fields(el, "record"), "file_name", "record_pos")
 
 
 def response_postings(shaped: DataFrame) -> DataFrame:
@@ -188,6 +207,15 @@ def response_skills(shaped: DataFrame) -> DataFrame:
     return raw_skill_rows(shaped, load_id(F.col("extracted_at")))
 
 
+def split_child_table(shaped: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split shaped landed objects into parent posting rows and child skill rows.
+
+    The skill list leaves the parent; each element becomes a child row keyed
+    by the parent's ``_row_id`` and its position.
+    """
+    return response_postings(shaped), response_skills(shaped)
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Each line with escaped lone surrogates deleted; everything else unchanged."""
     return lines.withColumn("line", delete_lone_surrogates(F.col("line")))
@@ -221,10 +249,10 @@ def shape_lines(lines: DataFrame) -> DataFrame:
     same version); different lines or files never do.
     """
     clean = posting_lines(lines)
-    return assign_row_id(with_fields(clean, "_text"), "file_name", "_text")
+    return assign_row_id(project_fields(clean, "_text"), "file_name", "_text")
 
 
 def line_fields(lines: DataFrame) -> DataFrame:
     """Posting lines with their 18 fields (no row id), for per-field reports."""
     clean = posting_lines(lines)
-    return with_fields(clean, "_text")
+    return project_fields(clean, "_text")

@@ -30,7 +30,7 @@ from hirescope.operators import (
 )
 from hirescope.plans import ingest, refresh
 from hirescope.plans.relations import Relations
-from hirescope.schemas import RAW_POSTING_COLUMNS, STAGED_POSTING_COLUMNS
+from hirescope.schemas import FEED_FIELDS, RAW_POSTING_COLUMNS, STAGED_POSTING_COLUMNS
 from hirescope.session import run_folder, prepare_session
 from hirescope.sources import sinks, tables
 
@@ -403,9 +403,66 @@ def quarantine_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.publish_table(bad, out, "quarantined_feed_lines")
 
 
+def project_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill posting lines reduced to the 18 kept fields, as text."""
+    lines = feed.line_fields(_lines(spark, tables_dir))
+    return lines.select("file_name", "line_no", *FEED_FIELDS)
+
+
+def stamp_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed posting objects stamped with their load id, extraction instant and search."""
+    shaped = feed.shape_responses(_responses(spark, tables_dir))
+    stamped = feed.stamp_load(
+        shaped,
+        feed.load_id(F.col("extracted_at")),
+        F.col("extracted_at"),
+        F.col("search_title"),
+        F.col("search_location"),
+    )
+    return stamped.select(
+        "file_name",
+        F.col("record_pos").cast("int").alias("record_pos"),
+        "_row_id",
+        "_load_id",
+        "extraction_timestamp",
+        "job_search_title",
+        "job_search_location",
+    )
+
+
+def split_child_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skill lists of landed posting objects as child rows of their parent version."""
+    _, child = feed.split_child_table(feed.shape_responses(_responses(spark, tables_dir)))
+    return child
+
+
 # --- storage and pipelines -------------------------------------------------------------
 
 
+def scan_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw postings history, read under its explicit schema."""
+    return _raw(spark, tables_dir)
+
+
+def append_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the landed loads to a new raw history; rows per load as stored."""
+    root = run_folder(spark, "history")
+    ingest.ingest_responses(_responses(spark, tables_dir), root)
+    postings, skill_rows = sinks.read_history(spark, root)
+    return ingest.load_counts(postings, skill_rows)
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expose staged and intermediate relations to SQL; each view's row count, by SQL."""
+    views = _rel(spark, tables_dir).views()
+    sinks.publish_views(views)
+    return spark.sql(
+        " UNION ALL ".join(
+            f"SELECT '{name}' AS view_name, COUNT(*) AS row_count FROM {name}" for name in views
+        )
+    )
+
+
 def ingest_feed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed responses into a new raw history and return the loaded rows."""
     root = run_folder(spark, "history")
