@@ -192,3 +192,40 @@ def superseded_skill_rows(
         F.count_if("_superseded").alias("superseded_rows"),
         F.count_if(~F.col("_superseded")).alias("stray_rows"),
     )
+
+
+def company_time_to_fill(raw_postings: DataFrame) -> DataFrame:
+    """How long a company's postings stay listed: days from first to last fetch.
+
+    A posting that later loads stop returning has probably been filled, so
+    the whole days between its first and last fetch stand in for its time
+    open (0 for a posting fetched once). Each non-NULL id counts once, under
+    the company name of its latest version. One aggregation per id finds the
+    fetch span and the latest version's company together (``max_by`` over the
+    staging order, where NULL sorts lowest, so NULL dates come last as in
+    staging); the per-company step is partially aggregated before its
+    shuffle, and the exact median keeps one counter per distinct whole day,
+    so a company holding a third of all postings still has a small buffer.
+    """
+    order = F.struct(
+        parse_timestamp("date_posted").alias("ts"),
+        F.col("extraction_timestamp").alias("extracted"),
+        F.col("_row_id").alias("row_id"),
+    )
+    span_us = F.unix_micros(F.max("extraction_timestamp")) - F.unix_micros(F.min("extraction_timestamp"))
+    per_id = (
+        raw_postings.filter(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.max_by("organization", order).alias("company_name"),
+            F.floor(span_us / F.lit(86_400_000_000)).alias("days_open"),
+            F.count_distinct("_load_id").alias("loads"),
+        )
+    )
+    return per_id.groupBy("company_name").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(F.col("loads") > 1).alias("refetched_postings"),
+        F.avg("days_open").alias("avg_days_open"),
+        F.median("days_open").alias("median_days_open"),
+        F.max("days_open").alias("max_days_open"),
+    )

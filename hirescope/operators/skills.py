@@ -72,6 +72,38 @@ def skill_cooccurrence(joined: DataFrame) -> DataFrame:
     return pairs.groupBy("pair.skill_a", "pair.skill_b").agg(F.count(F.lit(1)).alias("postings"))
 
 
+def skill_pair_lift(joined: DataFrame) -> DataFrame:
+    """How much more often two skills are asked for together than chance predicts.
+
+    Over postings that list at least one skill (``total``), a pair's lift is
+    ``postings * total / (postings_a * postings_b)``: 1 when the skills are
+    independent, above 1 when they go together. Lift separates real pairings
+    from pairs that merely include the most common skill; ``support`` is the
+    pair's share of postings. Per-skill counts and pair counts are both
+    aggregated before they meet; the one-row total is broadcast.
+    """
+    lists = posting_skill_lists(joined)
+    total = lists.agg(F.count(F.lit(1)).alias("total"))
+    single = lists.select(F.explode("skills").alias("skill")).groupBy("skill").agg(
+        F.count(F.lit(1)).alias("postings")
+    )
+    a = single.select(F.col("skill").alias("skill_a"), F.col("postings").alias("postings_a"))
+    b = single.select(F.col("skill").alias("skill_b"), F.col("postings").alias("postings_b"))
+    pairs = skill_cooccurrence(joined).join(a, "skill_a").join(b, "skill_b")
+    return pairs.join(F.broadcast(total), how="cross").select(
+        "skill_a",
+        "skill_b",
+        "postings",
+        "postings_a",
+        "postings_b",
+        (F.col("postings").cast("double") / F.col("total").cast("double")).alias("support"),
+        (
+            (F.col("postings") * F.col("total")).cast("double")
+            / (F.col("postings_a") * F.col("postings_b")).cast("double")
+        ).alias("lift"),
+    )
+
+
 def fold_skill(skill: Column) -> Column:
     """Skill with outer white space removed and Unicode lower case applied."""
     return F.lower(F.regexp_replace(skill, r"(?U)^\s+|\s+$", ""))

@@ -269,6 +269,10 @@ def version_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.version_field_changes(_raw(spark, tables_dir))
 
 
+def company_time_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.company_time_to_fill(_raw(spark, tables_dir))
+
+
 def duplicate_raw_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _rel(spark, tables_dir)
     return history.duplicate_raw_versions(r.raw_postings, r.raw_skills)
@@ -302,6 +306,10 @@ def skill_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skills.skill_cooccurrence(_rel(spark, tables_dir).joined_skills)
 
 
+def skill_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return skills.skill_pair_lift(_rel(spark, tables_dir).joined_skills)
+
+
 def skill_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skills.skill_variant_groups(_rel(spark, tables_dir).joined_skills)
 
