@@ -122,8 +122,14 @@ def late_postings(raw_postings: DataFrame, min_days: float = 28.0) -> DataFrame:
 
 
 def version_field_changes(raw_postings: DataFrame) -> DataFrame:
-    """How often each feed field changes between consecutive versions of an id."""
-    versions = raw_postings.filter(F.col("id").isNotNull()).dropDuplicates(["_row_id"])
+    """How often each feed field changes between consecutive versions of an id.
+
+    Rows sharing a ``_row_id`` are copies, equal in every column, and sort
+    next to each other; a copy paired with its original changes nothing, so
+    the copies need no removal (and the raw history no shuffle for it) before
+    the one window per id.
+    """
+    versions = raw_postings.filter(F.col("id").isNotNull())
     w = Window.partitionBy("id").orderBy("extraction_timestamp", "_row_id")
     changed = versions.select(
         "id",
