@@ -44,21 +44,31 @@ def first_versions(raw_postings: DataFrame) -> DataFrame:
 
 
 def load_summary(raw_postings: DataFrame, raw_skills: DataFrame) -> DataFrame:
-    """Rows, distinct versions and ids, first-time ids and skill rows per load."""
+    """Rows, distinct versions and ids, first-time ids and skill rows per load.
+
+    An id is new in a load when its first fetch over the whole history is the
+    load's extraction instant. One aggregation per id finds the first fetch
+    and the set of loads that returned the id (at most one entry per load, so
+    small even for an id fetched in every load); exploding that set and
+    joining the per-load instants counts new ids without a second pass over
+    the raw rows.
+    """
     per_load = raw_postings.groupBy("_load_id").agg(
         F.max("extraction_timestamp").alias("extracted_at"),
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("_row_id").alias("versions"),
         F.count_distinct("id").alias("ids"),
     )
-    first_seen = (
+    per_id = (
         raw_postings.filter(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.min("extraction_timestamp").alias("_first_seen"))
+        .agg(
+            F.min("extraction_timestamp").alias("_first_seen"),
+            F.collect_set("_load_id").alias("_loads"),
+        )
     )
-    ids_in_load = raw_postings.filter(F.col("id").isNotNull()).select("_load_id", "id").distinct()
     new_ids = (
-        ids_in_load.join(first_seen, "id")
+        per_id.select("_first_seen", F.explode("_loads").alias("_load_id"))
         .join(per_load.select("_load_id", "extracted_at"), "_load_id")
         .filter(F.col("_first_seen") == F.col("extracted_at"))
         .groupBy("_load_id")
