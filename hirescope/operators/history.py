@@ -7,7 +7,7 @@ views or cut to one row per partition before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.casts import month_start, parse_timestamp
@@ -210,6 +210,21 @@ def superseded_skill_rows(
     )
 
 
+def latest_value(c: str) -> Column:
+    """Aggregate: ``c`` of the group's latest version, in the staging order.
+
+    ``max_by`` over (parsed date_posted, extraction instant, row id); a NULL
+    sorts lowest in a struct, so NULL dates and instants come last, as they
+    do in staging.
+    """
+    order = F.struct(
+        parse_timestamp("date_posted").alias("ts"),
+        F.col("extraction_timestamp").alias("extracted"),
+        F.col("_row_id").alias("row_id"),
+    )
+    return F.max_by(c, order)
+
+
 def company_time_to_fill(raw_postings: DataFrame) -> DataFrame:
     """How long a company's postings stay listed: days from first to last fetch.
 
@@ -217,23 +232,17 @@ def company_time_to_fill(raw_postings: DataFrame) -> DataFrame:
     the whole days between its first and last fetch stand in for its time
     open (0 for a posting fetched once). Each non-NULL id counts once, under
     the company name of its latest version. One aggregation per id finds the
-    fetch span and the latest version's company together (``max_by`` over the
-    staging order, where NULL sorts lowest, so NULL dates come last as in
-    staging); the per-company step is partially aggregated before its
-    shuffle, and the exact median keeps one counter per distinct whole day,
-    so a company holding a third of all postings still has a small buffer.
+    fetch span and the latest version's company together; the per-company
+    step is partially aggregated before its shuffle, and the exact median
+    keeps one counter per distinct whole day, so a company holding a third of
+    all postings still has a small buffer.
     """
-    order = F.struct(
-        parse_timestamp("date_posted").alias("ts"),
-        F.col("extraction_timestamp").alias("extracted"),
-        F.col("_row_id").alias("row_id"),
-    )
     span_us = F.unix_micros(F.max("extraction_timestamp")) - F.unix_micros(F.min("extraction_timestamp"))
     per_id = (
         raw_postings.filter(F.col("id").isNotNull())
         .groupBy("id")
         .agg(
-            F.max_by("organization", order).alias("company_name"),
+            latest_value("organization").alias("company_name"),
             F.floor(span_us / F.lit(86_400_000_000)).alias("days_open"),
             F.count_distinct("_load_id").alias("loads"),
         )
@@ -245,3 +254,26 @@ def company_time_to_fill(raw_postings: DataFrame) -> DataFrame:
         F.median("days_open").alias("median_days_open"),
         F.max("days_open").alias("max_days_open"),
     )
+
+
+def company_repost_rate(raw_postings: DataFrame) -> DataFrame:
+    """Share of each company's postings that were reposted.
+
+    A posting is reposted when its versions carry more than one parsed
+    ``date_posted`` (a repost moves the date later); roles reposted often
+    are hard to fill. Each non-NULL id counts once, under the company name of
+    its latest version, found in the same aggregation per id.
+    """
+    per_id = (
+        raw_postings.filter(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            latest_value("organization").alias("company_name"),
+            (F.count_distinct(parse_timestamp("date_posted")) > 1).alias("reposted"),
+        )
+    )
+    return per_id.groupBy("company_name").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if("reposted").alias("reposted_postings"),
+        (F.count_if("reposted") / F.count(F.lit(1))).alias("repost_rate"),
+    )

@@ -273,6 +273,10 @@ def company_time_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.company_time_to_fill(_raw(spark, tables_dir))
 
 
+def company_repost_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.company_repost_rate(_raw(spark, tables_dir))
+
+
 def duplicate_raw_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _rel(spark, tables_dir)
     return history.duplicate_raw_versions(r.raw_postings, r.raw_skills)
@@ -293,6 +297,12 @@ def skill_demand_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skills.skill_demand_by(_rel(spark, tables_dir).joined_skills, "job_language")
 
 
+def skill_demand_by_work_arrangement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = _rel(spark, tables_dir)
+    joined = marts.join_skills(r.postings, r.skills, ["work_arrangement"])
+    return skills.skill_demand_by(joined, "work_arrangement")
+
+
 def industry_skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skills.skill_demand_by(_rel(spark, tables_dir).joined_skills, "company_industry")
 

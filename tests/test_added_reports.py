@@ -57,3 +57,24 @@ def test_company_time_to_fill_by_hand(spark):
         "company_name", "postings", "refetched_postings", "avg_days_open", "median_days_open", "max_days_open",
     )
     assert got == {("Acme", 2, 1, 10.0, 10.0, 20), (None, 1, 1, 7.0, 7.0, 7)}
+
+
+def test_company_repost_rate_by_hand(spark):
+    w1, w2 = utc(2025, 1, 6, 7, 30), utc(2025, 1, 13, 7, 30)
+    rows = [
+        # Posting 1 is reposted: its second version carries a later date.
+        _version("a1", "1", "Acme", "2025-01-05", w1),
+        _version("a2", "1", "Acme", "2025-01-12", w2),
+        # Posting 2 is fetched twice with the same date; posting 3 once.
+        _version("b1", "2", "Acme", "2025-01-04", w1),
+        _version("b2", "2", "Acme", "2025-01-04", w2),
+        _version("c1", "3", "Acme", "2025-01-10", w2),
+        # Posting 4: an unreadable date next to a real one is no repost.
+        _version("d1", "4", "Birch", "n/a", w1),
+        _version("d2", "4", "Birch", "2025-01-08", w2),
+    ]
+    got = {r.company_name: r for r in history.company_repost_rate(raw_postings(spark, rows)).collect()}
+    assert set(got) == {"Acme", "Birch"}
+    assert (got["Acme"].postings, got["Acme"].reposted_postings) == (3, 1)
+    assert got["Acme"].repost_rate == pytest.approx(1 / 3)
+    assert (got["Birch"].postings, got["Birch"].reposted_postings, got["Birch"].repost_rate) == (1, 0, 0.0)
