@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.operators.marts import skill_demand
@@ -48,19 +48,15 @@ def approx_follower_quantiles(profiles: DataFrame, accuracy: int = 10_000) -> Da
 def frequent_skills(skill_sets: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Skills asked for by at least ``min_share`` of posting skill sets.
 
-    The total number of skill sets rides along as one extra row, so the
-    threshold is applied by a window over the aggregated skills (one row per
-    distinct skill) rather than by a join with a one-row table.
+    The total number of skill sets is a one-row aggregate, broadcast to the
+    tasks that hold the per-skill counts, so the threshold is applied where
+    the counts already are; no task ever holds the whole skill vocabulary.
     """
-    demand = skill_demand(skill_sets).select("skill", "jobs", F.lit(None).cast("bigint").alias("_p"))
-    total = skill_sets.agg(F.count(F.lit(1)).alias("_p")).select(
-        F.lit(None).cast("string").alias("skill"), F.lit(None).cast("bigint").alias("jobs"), "_p"
-    )
-    p = F.max("_p").over(Window.partitionBy())
+    demand = skill_demand(skill_sets)
+    total = skill_sets.agg(F.count(F.lit(1)).alias("_total"))
     return (
-        demand.unionByName(total)
-        .withColumn("_total", p)
-        .filter(F.col("skill").isNotNull() & (F.col("jobs") >= F.lit(min_share) * F.col("_total")))
+        demand.join(F.broadcast(total), how="cross")
+        .filter(F.col("jobs") >= F.lit(min_share) * F.col("_total"))
         .select("skill", F.col("jobs").alias("jobs_est"))
     )
 
