@@ -10,10 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.session import checkpoint_root
+from hirescope.session import checkpoint_root, checkpointed
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def _round_state(df: DataFrame) -> DataFrame:
+    """Checkpoint one round's state without caching it.
+
+    Its input is the previous checkpoint and one join, so computing it again
+    for the write is cheap; the edge tables, built from staging, are
+    checkpointed with caching instead (``checkpointed``).
+    """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -27,8 +33,8 @@ def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int
     Returns ``(node, component)``.
     """
     pairs = edges.select(F.col(node).alias("n"), F.col(link).alias("l")).distinct()
-    pairs = _checkpointed(pairs)
-    labels = _checkpointed(pairs.select("n").distinct().withColumn("c", F.col("n")))
+    pairs = checkpointed(pairs)
+    labels = _round_state(pairs.select("n").distinct().withColumn("c", F.col("n")))
     for _ in range(max_rounds):
         by_link = pairs.join(labels, "n").groupBy("l").agg(F.min("c").alias("lc"))
         offer = pairs.join(by_link, "l").groupBy("n").agg(F.min("lc").alias("oc"))
@@ -37,7 +43,7 @@ def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int
             F.least(F.col("c"), F.coalesce(F.col("oc"), F.col("c"))).alias("c"),
             (F.col("oc") < F.col("c")).alias("_moved"),
         )
-        new = _checkpointed(new)
+        new = _round_state(new)
         moved = new.filter(F.col("_moved")).limit(1).count()
         labels = new.drop("_moved")
         if moved == 0:
@@ -78,14 +84,14 @@ def weighted_rank(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "weight")
     )
     out_w = directed.groupBy("src").agg(F.sum("weight").alias("_w"))
-    trans = _checkpointed(
+    trans = checkpointed(
         directed.join(out_w, "src").select(
             "src", "dst", (F.col("weight").cast("double") / F.col("_w")).alias("p")
         )
     )
     nodes = trans.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
-    ranks = _checkpointed(nodes.withColumn("rank", F.lit(1.0 / n)))
+    ranks = _round_state(nodes.withColumn("rank", F.lit(1.0 / n)))
     base = (1.0 - damping) / n
     for i in range(1, max_rounds + 1):
         flow = (
@@ -97,7 +103,7 @@ def weighted_rank(
             "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")
         )
         if i % check_every == 0:
-            new = _checkpointed(new)
+            new = _round_state(new)
             delta = (
                 new.join(ranks.withColumnRenamed("rank", "_old"), "node")
                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d"))

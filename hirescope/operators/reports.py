@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.casts import month_start, week_start
 from hirescope.operators.marts import industry_summary
+from hirescope.session import checkpointed
 
 
 def _postings_and_companies(postings: DataFrame, key: Column, first: str) -> DataFrame:
@@ -127,11 +128,43 @@ def industry_ranking(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _positioned(df: DataFrame, report: str, key: str, value: str, order: list[Column]) -> DataFrame:
-    w = Window.orderBy(*order)
-    return df.select(
+def positions_in_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Add the 1-based ``position`` of each row in a total order, spread over tasks.
+
+    A window without partitions sorts every row in one task. Here a global
+    sort range-partitions the rows and each sorted partition numbers its own
+    rows; a partition's offset is the number of rows in the partitions before
+    it, a table of one row per partition that is broadcast back. The sorted,
+    numbered rows are checkpointed to the shared folder, so the numbers and
+    the offsets come from the same partitions; the input is checkpointed
+    first, so the sort's sampling pass does not compute it again. ``order``
+    must be total (ties broken by a unique key).
+    """
+    parts = checkpointed(df).orderBy(*order).withColumn("_part", F.spark_partition_id())
+    local = checkpointed(
+        parts.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        local.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    )
+    return local.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + F.col("_local")).alias("position")
+    )
+
+
+def _positioned(
+    df: DataFrame, report: str, key: str, value: str, order: list[Column], spread: bool = False
+) -> DataFrame:
+    if spread:
+        placed = positions_in_order(df.select(key, value), order)
+    else:
+        placed = df.select(key, value, F.row_number().over(Window.orderBy(*order)).alias("position"))
+    return placed.select(
         F.lit(report).alias("report"),
-        F.row_number().over(w).cast("bigint").alias("position"),
+        F.col("position").cast("bigint").alias("position"),
         F.col(key).cast("string").alias("key_text"),
         F.col(value).cast("bigint").alias("value"),
     )
@@ -144,8 +177,9 @@ def order_report(
 
     Days ascend, months descend, industries by company count and skills by
     demand descend; ties break by the key ascending and a NULL key sorts last.
-    Each window runs over an aggregated report (one row per day, month,
-    industry or skill).
+    Days, months and industries are few (one row each), so one ordered
+    window numbers them; skills number one row per distinct spelling, which
+    grows with the data, so their positions are assigned across tasks.
     """
     return (
         _positioned(daily, "daily_postings", "posting_date", "daily_job_count",
@@ -156,7 +190,8 @@ def order_report(
                                  [F.col("company_count").desc(),
                                   F.col("company_industry").asc_nulls_last()]))
         .unionByName(_positioned(skills, "skill_demand", "skill", "jobs",
-                                 [F.col("jobs").desc(), F.col("skill").asc_nulls_last()]))
+                                 [F.col("jobs").desc(), F.col("skill").asc_nulls_last()],
+                                 spread=True))
     )
 
 
