@@ -78,3 +78,17 @@ def test_company_repost_rate_by_hand(spark):
     assert (got["Acme"].postings, got["Acme"].reposted_postings) == (3, 1)
     assert got["Acme"].repost_rate == pytest.approx(1 / 3)
     assert (got["Birch"].postings, got["Birch"].reposted_postings, got["Birch"].repost_rate) == (1, 0, 0.0)
+
+
+def test_positions_in_order_match_a_sort_by_hand(spark):
+    from pyspark.sql import functions as F
+
+    from hirescope.operators.reports import positions_in_order
+
+    # Many tied counts, broken by the key; a NULL key sorts last among its ties.
+    rows = [(f"s{i:03d}", i % 7) for i in range(200)] + [(None, 3)]
+    df = spark.createDataFrame(rows, "skill string, jobs bigint").repartition(9)
+    order = [F.col("jobs").desc(), F.col("skill").asc_nulls_last()]
+    got = {(r.skill, r.jobs): r.position for r in positions_in_order(df, order).collect()}
+    want_order = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+    assert got == {r: i + 1 for i, r in enumerate(want_order)}
