@@ -195,18 +195,19 @@ def order_report(
     )
 
 
-def repost_candidates(postings: DataFrame, max_days: int = 7) -> DataFrame:
+def repost_candidates(postings: DataFrame, max_days: int = 7, bucket_hours: int = 24) -> DataFrame:
     """Link each posting to the next one with the same company and title within ``max_days``.
 
     Rows of a (company, title) are ordered by posting time, then job id (NULL
-    last), then row id. A hot company could make one such group huge, so the
-    successor is found inside fixed ``max_days``-wide time buckets; the last
-    row of a bucket takes the first row of the next bucket, found by a join
-    of one row per bucket. A successor further than one bucket away is more
-    than ``max_days`` later and never qualifies.
+    last), then row id. A hot company could make one such group huge, so rows
+    are numbered inside ``bucket_hours``-wide time buckets only, and the last
+    row of a bucket takes the first row of the next non-empty bucket. That
+    next bucket is found by a window over bucket heads (one row per non-empty
+    bucket of a company and title, so bounded by the length of the history,
+    not by the number of postings) and joined back to the bucket tails.
     """
     keys = ["company_name", "job_title"]
-    span = max_days * 86_400_000_000
+    span = bucket_hours * 3_600_000_000
     p = postings.filter(
         F.col("company_name").isNotNull() & F.col("job_title").isNotNull() & F.col("date_posted").isNotNull()
     ).select(*keys, "_row_id", "job_id", "date_posted").withColumn(
@@ -221,21 +222,19 @@ def repost_candidates(postings: DataFrame, max_days: int = 7) -> DataFrame:
         F.lead("date_posted").over(w).alias("_next_ts"),
         F.lead(F.lit(1)).over(w).isNotNull().alias("_has_next"),
     )
-    heads = (
-        p.withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .select(
-            *keys,
-            (F.col("_b") - 1).alias("_b"),
-            F.col("_row_id").alias("_h_row_id"),
-            F.col("job_id").alias("_h_job_id"),
-            F.col("date_posted").alias("_h_ts"),
-        )
-    )
+    heads = p.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    following = Window.partitionBy(*keys).orderBy("_b")
+    next_heads = heads.select(
+        *keys,
+        "_b",
+        F.lead("_row_id").over(following).alias("_h_row_id"),
+        F.lead("job_id").over(following).alias("_h_job_id"),
+        F.lead("date_posted").over(following).alias("_h_ts"),
+    ).filter(F.col("_h_row_id").isNotNull())
     tails = (
         within.filter(~F.col("_has_next"))
         .select(*keys, "_b", "_row_id", "job_id", "date_posted")
-        .join(heads, [*keys, "_b"])
+        .join(next_heads, [*keys, "_b"])
         .select(
             "_row_id",
             "job_id",

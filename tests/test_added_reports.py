@@ -1,5 +1,7 @@
 """Skill pair lift and company time to fill on small made-up histories, worked out by hand."""
 
+import datetime as dt
+
 import pytest
 
 from helpers import as_set, raw_postings, utc
@@ -92,3 +94,37 @@ def test_positions_in_order_match_a_sort_by_hand(spark):
     got = {(r.skill, r.jobs): r.position for r in positions_in_order(df, order).collect()}
     want_order = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
     assert got == {r: i + 1 for i, r in enumerate(want_order)}
+
+
+def test_repost_candidates_match_a_sort_by_hand(spark):
+    import random
+
+    from hirescope.operators import reports
+
+    rng = random.Random(5)
+    base = utc(2025, 1, 1)
+    rows = []
+    for n in range(240):
+        company, title = rng.choice(["Acme", "Birch"]), rng.choice(["Dev", "Ops"])
+        # Clusters inside one day, gaps of several empty days, and ties in time.
+        minutes = rng.choice([0, 30, 60 * 5]) + 60 * 24 * rng.randrange(0, 40, rng.choice([1, 3, 9]))
+        job_id = None if n % 17 == 0 else rng.randrange(50)
+        rows.append((f"r{n:03d}", job_id, company, title, base + dt.timedelta(minutes=minutes)))
+    df = spark.createDataFrame(
+        rows, "_row_id string, job_id bigint, company_name string, job_title string, date_posted timestamp"
+    )
+    got = {
+        (r._row_id, r.next_row_id, r.job_id, r.next_job_id, round(r.gap_hours, 6))
+        for r in reports.repost_candidates(df).collect()
+    }
+    want = set()
+    groups = {}
+    for row in rows:
+        groups.setdefault((row[2], row[3]), []).append(row)
+    for group in groups.values():
+        group.sort(key=lambda r: (r[4], r[1] is None, r[1] or 0, r[0]))
+        for a, b in zip(group, group[1:]):
+            gap = (b[4] - a[4]).total_seconds() / 3600
+            if gap <= 7 * 24:
+                want.add((a[0], b[0], a[1], b[1], round(gap, 6)))
+    assert got == want
