@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.casts import month_start, week_start
-from hirescope.operators.marts import industry_summary
+from hirescope.operators.marts import add_previous_change, industry_summary
 from hirescope.session import checkpointed
 
 
@@ -77,6 +77,24 @@ def company_monthly_activity(postings: DataFrame) -> DataFrame:
     )
 
 
+def company_monthly_trends(postings: DataFrame) -> DataFrame:
+    """Per company, postings per month against its previous month with postings.
+
+    Rows with a company name and a posting date only; the previous month is
+    the company's previous row (gaps are not filled) and the change is a
+    percentage, NULL on a company's first month. The window runs per company
+    over its monthly counts, so it holds at most one row per month.
+    """
+    per_month = (
+        postings.filter(F.col("company_name").isNotNull() & F.col("date_posted").isNotNull())
+        .groupBy("company_name", month_start("date_posted").alias("month_start"))
+        .agg(F.count(F.lit(1)).alias("postings"))
+    )
+    return add_previous_change(
+        per_month, "month_start", "postings", "prev_postings", "pct_change", partition_cols=["company_name"]
+    ).select("company_name", "month_start", "postings", "prev_postings", "pct_change")
+
+
 def new_companies_by_month(postings: DataFrame) -> DataFrame:
     """Companies whose first posting falls in each month."""
     first = (

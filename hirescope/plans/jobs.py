@@ -166,6 +166,10 @@ def company_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.company_monthly_activity(_rel(spark, tables_dir).postings)
 
 
+def company_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.company_monthly_trends(_rel(spark, tables_dir).postings)
+
+
 def new_companies_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.new_companies_by_month(_rel(spark, tables_dir).postings)
 
@@ -303,6 +307,12 @@ def skill_demand_by_work_arrangement(spark: SparkSession, tables_dir: str) -> Da
     return skills.skill_demand_by(joined, "work_arrangement")
 
 
+def skill_demand_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = _rel(spark, tables_dir)
+    joined = marts.join_skills(r.postings, r.skills, ["job_location"])
+    return skills.skill_demand_by(joined, "job_location")
+
+
 def industry_skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skills.skill_demand_by(_rel(spark, tables_dir).joined_skills, "company_industry")
 
