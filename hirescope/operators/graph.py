@@ -24,18 +24,19 @@ def _round_state(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     """Label each node with the least node of its connected component.
 
     ``edges`` holds (node, link) pairs; two nodes are connected when they
     share a link value, transitively. Each round moves the least label
-    across links, so the number of rounds is the component diameter.
+    across links, so the number of rounds is the component diameter; labels
+    only decrease, so the loop always ends, and it runs until no label moves.
     Returns ``(node, component)``.
     """
     pairs = edges.select(F.col(node).alias("n"), F.col(link).alias("l")).distinct()
     pairs = checkpointed(pairs)
     labels = _round_state(pairs.select("n").distinct().withColumn("c", F.col("n")))
-    for _ in range(max_rounds):
+    while True:
         by_link = pairs.join(labels, "n").groupBy("l").agg(F.min("c").alias("lc"))
         offer = pairs.join(by_link, "l").groupBy("n").agg(F.min("lc").alias("oc"))
         new = labels.join(offer, "n", "left").select(
@@ -69,7 +70,7 @@ def weighted_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-9,
-    max_rounds: int = 400,
+    max_rounds: int = 2000,
     check_every: int = 4,
 ) -> DataFrame:
     """PageRank on an undirected weighted graph ``(a, b, weight)``.
@@ -78,7 +79,10 @@ def weighted_rank(
     W(u) is the total weight at u. Every node has an edge, so rank mass is
     conserved and sums to 1. Stops when the L1 change over a round drops
     below ``tol``, checked (and checkpointed, which keeps each round's plan
-    small) every ``check_every`` rounds. Returns ``(node, rank)``.
+    small) every ``check_every`` rounds. With damping below 1 the change
+    shrinks geometrically, so ``max_rounds`` is never reached in practice; if
+    it were, an error is raised rather than returning unconverged ranks.
+    Returns ``(node, rank)``.
     """
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "weight")
@@ -91,6 +95,8 @@ def weighted_rank(
     )
     nodes = trans.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
+    if n == 0:
+        return nodes.withColumn("rank", F.lit(None).cast("double"))
     ranks = _round_state(nodes.withColumn("rank", F.lit(1.0 / n)))
     base = (1.0 - damping) / n
     for i in range(1, max_rounds + 1):
@@ -111,7 +117,7 @@ def weighted_rank(
             )
             ranks = new
             if delta is not None and delta < tol:
-                break
+                return ranks
         else:
             ranks = new
-    return ranks
+    raise RuntimeError(f"rank did not converge to {tol} in {max_rounds} rounds")

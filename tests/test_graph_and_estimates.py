@@ -102,3 +102,17 @@ def test_skill_rank_solves_the_rank_equation(spark, tables_dir):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-6)
     for s, i in index.items():
         assert got[s] == pytest.approx(r[i], abs=1e-7)
+
+
+def test_graph_jobs_on_a_long_chain_and_an_empty_graph(spark):
+    from hirescope.operators import graph
+
+    # A chain of 130 names linked pairwise: its diameter is far beyond a handful of rounds.
+    edges = spark.createDataFrame(
+        [(f"n{i:03d}", f"u{i}") for i in range(130)] + [(f"n{i + 1:03d}", f"u{i}") for i in range(130)],
+        "name string, url string",
+    )
+    labels = {r.name: r.component for r in graph.connected_components(edges, "name", "url").collect()}
+    assert len(labels) == 131 and set(labels.values()) == {"n000"}
+    empty = spark.createDataFrame([], "a string, b string, weight bigint")
+    assert graph.weighted_rank(empty).count() == 0
