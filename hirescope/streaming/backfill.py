@@ -54,9 +54,16 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.trigger(availableNow=True).start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 3600.0) -> None:
-    """Wait for an ``availableNow`` query to process everything and stop."""
-    query.awaitTermination(timeout_s)
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to process everything and stop.
+
+    Without ``timeout_s`` it waits as long as the backlog takes; with one, a
+    query still running at the deadline is stopped and an error raised.
+    """
+    if timeout_s is None:
+        query.awaitTermination()
+    else:
+        query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
         raise TimeoutError("stream did not finish in time")
