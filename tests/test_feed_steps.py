@@ -83,3 +83,15 @@ def test_append_raw_counts_equal_the_landed_objects(spark, scratch):
     postings, skill_rows = sinks.read_history(spark, scratch)
     got = as_set(ingest.load_counts(postings, skill_rows), "_load_id", "posting_rows", "skill_rows")
     assert got == {("1748849400.000000", 3, 3), ("1749454200.000000", 1, 1)}
+
+
+def test_where_once_equals_a_plain_filter(spark):
+    rows = [(1, "a", 1.5), (2, None, None), (3, "c", -2.0), (None, "d", 0.0)]
+    df = spark.createDataFrame(rows, "n int, s string, x double")
+    cond = (F.col("n") % 2 == 1) & F.col("s").isNotNull()
+    kept = feed.where_once(df, cond)
+    assert kept.columns == df.columns
+    assert kept.schema == df.schema
+    assert sorted(kept.collect(), key=str) == sorted(df.filter(cond).collect(), key=str)
+    # A NULL condition (n is NULL) drops the row, as a filter does.
+    assert feed.where_once(df, F.col("n") > 0).count() == 3
