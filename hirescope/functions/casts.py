@@ -29,9 +29,9 @@ def _col(c: str | Column) -> Column:
 
 def parse_bigint(c: str | Column) -> Column:
     """Text to BIGINT; ``'007'`` is 7, ``' 7'`` is 7; anything else is NULL."""
-    c = _col(c)
-    digits = F.regexp_extract(c, _INTEGER_TEXT, 1)
-    return F.when(c.rlike(_INTEGER_TEXT), digits.try_cast("bigint"))
+    # The digits group is never empty on a match, so "" means the text does not match.
+    digits = F.regexp_extract(_col(c), _INTEGER_TEXT, 1)
+    return F.when(digits != F.lit(""), digits.try_cast("bigint"))
 
 
 def parse_boolean(c: str | Column) -> Column:
