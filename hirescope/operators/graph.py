@@ -24,32 +24,66 @@ def _round_state(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def components_of_links(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Label each linked node with the least node it can reach over ``links``.
+
+    Alternates two steps until the links no longer change: every node hands
+    its larger neighbours to its least neighbour, then gathers itself and its
+    smaller neighbours there. Distances shrink geometrically, so a long chain
+    takes a logarithmic number of rounds. Each step is one aggregation (with
+    partial sums, so a node with very many links is no burden) and one join,
+    which adaptive execution splits where a node is hot. Self links and NULLs
+    are ignored. Returns ``(node, component)``, one row per linked node.
+    """
+    pairs = links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a != b")
+    stars = checkpointed(
+        pairs.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
+    )
+    seen = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        least = both.groupBy(F.col("hi").alias("n")).agg(F.min("lo").alias("m"))
+        least = least.select("n", F.least("n", "m").alias("m"))
+        # Larger neighbours of n now hang on n's least neighbour.
+        large = (
+            stars.join(least, stars["lo"] == least["n"])
+            .select("hi", F.col("m").alias("lo"))
+            .distinct()
+        )
+        # Smaller neighbours of a node, and the node itself, meet at the least of them.
+        floor = large.groupBy(F.col("hi").alias("n")).agg(F.min("lo").alias("m"))
+        small = (
+            large.join(floor, large["hi"] == floor["n"])
+            .select(F.explode(F.array("hi", "lo")).alias("hi"), F.col("m").alias("lo"))
+            .filter("hi != lo")
+            .distinct()
+        )
+        stars = _round_state(small)
+        now = stars.agg(F.count("hi"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if now == seen:
+            return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
+                stars.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+            )
+        seen = now
+
+
 def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     """Label each node with the least node of its connected component.
 
     ``edges`` holds (node, link) pairs; two nodes are connected when they
-    share a link value, transitively. Each round moves the least label
-    across links, so the number of rounds is the component diameter; labels
-    only decrease, so the loop always ends, and it runs until no label moves.
+    share a link value, transitively. All nodes of a link value hang on the
+    least of them, which gives plain links between nodes.
     Returns ``(node, component)``.
     """
     pairs = edges.select(F.col(node).alias("n"), F.col(link).alias("l")).distinct()
-    pairs = checkpointed(pairs)
-    labels = _round_state(pairs.select("n").distinct().withColumn("c", F.col("n")))
-    while True:
-        by_link = pairs.join(labels, "n").groupBy("l").agg(F.min("c").alias("lc"))
-        offer = pairs.join(by_link, "l").groupBy("n").agg(F.min("lc").alias("oc"))
-        new = labels.join(offer, "n", "left").select(
-            "n",
-            F.least(F.col("c"), F.coalesce(F.col("oc"), F.col("c"))).alias("c"),
-            (F.col("oc") < F.col("c")).alias("_moved"),
-        )
-        new = _round_state(new)
-        moved = new.filter(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
-    return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
+    least = pairs.groupBy("l").agg(F.min("n").alias("m"))
+    linked = components_of_links(pairs.join(least, "l"), "n", "m")
+    return (
+        pairs.select("n")
+        .distinct()
+        .join(linked, F.col("n") == F.col("node"), "left")
+        .select(F.col("n").alias(node), F.coalesce("component", "n").alias("component"))
+    )
 
 
 def company_identity_components(postings: DataFrame) -> DataFrame:

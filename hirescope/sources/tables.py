@@ -7,24 +7,30 @@ otherwise be inferred as a number and lose its leading zero.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hirescope import schemas
 
 
-def _table_path(root: str, name: str) -> str:
-    """A table is either ``<root>/<name>.parquet`` or a folder ``<root>/<name>``."""
-    single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
-
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """A table is either ``<root>/<name>.parquet`` or a folder ``<root>/<name>``.
 
-def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(_table_path(root, name))
+    The test goes through Spark's own file system for ``root``, so it sees what
+    the readers will see: HDFS and object stores as well as local disks.
+    """
+    single = f"{root.rstrip('/')}/{name}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(single)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return single if files.exists(path) else single.removesuffix(".parquet")
+
+
+def read_table(
+    spark: SparkSession, root: str, name: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read a stored table, under ``schema`` if given, else under the one its files carry."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(spark, root, name))
 
 
 def read_raw_postings(spark: SparkSession, root: str) -> DataFrame:
