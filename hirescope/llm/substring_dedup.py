@@ -121,28 +121,34 @@ def anchors(runs: np.ndarray, window: int = WINDOW, run: int = RUN) -> np.ndarra
 def _anchored(docs: DataFrame) -> DataFrame:
     """``doc_id, anchor, uses``: the anchors of each document and how often their runs occur."""
 
-    @pandas_udf("array<struct<anchor: long, uses: int>>")
-    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
             found = []
-            for text in texts:
+            for text in batch["text"]:
                 runs = run_hashes(token_hashes(text or "", BETWEEN_BLANKS))
-                chosen = np.isin(runs, anchors(runs))
-                values, uses = np.unique(runs[chosen], return_counts=True)
-                found.append([{"anchor": a, "uses": u} for a, u in zip(values.tolist(), uses.tolist())])
-            yield pd.Series(found)
+                found.append(np.unique(runs[np.isin(runs, anchors(runs))], return_counts=True))
+            yield pd.DataFrame(
+                {
+                    "doc_id": batch["doc_id"].repeat([len(values) for values, _ in found]),
+                    "anchor": np.concatenate([values for values, _ in found]),
+                    "uses": np.concatenate([uses for _, uses in found]),
+                }
+            )
 
-    return docs.select("doc_id", F.explode(find("text")).alias("_a")).select("doc_id", "_a.*")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInPandas(find, f"doc_id {id_type}, anchor long, uses long")
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end``: spans of words that 20-word windows seen earlier cover.
 
     Documents are ordered by ``doc_id``. Anchors used only once are dropped
-    first, so only text that may repeat is sent to the shards.
+    first, so only text that may repeat is sent to the shards. Rows without an
+    id are not compared. All documents go into the join, as they do when spans
+    are cut out of them, so that both joins read one shuffle of the texts.
     """
     texts = docs.select("doc_id", "text")
-    used = _anchored(texts)
+    used = _anchored(texts).filter("doc_id IS NOT NULL")
     shared = used.groupBy("anchor").agg(F.sum("uses").alias("n")).filter("n > 1")
     own = used.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
@@ -196,7 +202,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     NULL text has no words. Rows should have ids of their own: one without an
     id is left as it is, and rows that share one each lose the same places.
     """
-    gone = find_repeats(docs.filter("doc_id IS NOT NULL")).groupBy("doc_id").agg(
+    gone = find_repeats(docs).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("spans")
     )
 
