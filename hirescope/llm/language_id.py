@@ -62,7 +62,7 @@ class LanguageModel:
     @staticmethod
     def _log_shares(counts: dict[str, list[int]], languages: int) -> np.ndarray:
         """Smoothed log frequency within each language, relative to the mean over languages."""
-        table = np.array(list(counts.values()), float).reshape(-1, languages) + 0.5
+        table = np.array(list(counts.values()), float).reshape(len(counts), languages) + 0.5
         logs = np.log(table / table.sum(axis=0))
         return (logs - logs.mean(axis=1, keepdims=True)).astype("float32")
 

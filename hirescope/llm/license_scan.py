@@ -154,7 +154,7 @@ def document_licenses(docs: DataFrame) -> DataFrame:
     A NULL or empty text has no words and no labels. Rows that share a
     ``doc_id`` (NULL is one) are taken as one document, with the longest count.
     """
-    n = F.size(words(F.col("text"), MARKS)).cast("long")
+    n = F.size(words(lower_ascii(F.col("text")), MARKS)).cast("long")
     none = F.lit(None)
     sizes = docs.select(
         "doc_id", n.alias("n"), none.cast("string").alias("label"), F.lit(False).alias("base"),
