@@ -268,7 +268,7 @@ def test_licences(spark):
     found = {r.doc_id: tuple(r)[1:] for r in license_scan.document_licenses(docs).collect()}
     assert found[1] == (10, 3, 1, 7, "gpl,mit", "gpl,mit", 1.0)
     assert found[2][1:6] == (0, None, None, "", "mit") and 0.6 <= found[2][6] < 1
-    assert found[3] == (6, 0, None, None, "", "", 0.0)
+    assert found[3] == (7, 1, 4, 4, "mit", "mit", 1.0)
     assert found[4] == found[5] == (0, 0, None, None, "", "", 0.0)
 
 
