@@ -23,6 +23,10 @@ _TIMESTAMP_TEXT = (
 )
 
 
+# A date, or a time without seconds, followed directly by an offset.
+_SHORT_WITH_OFFSET = r"^.{10}([T ][0-9]{2}:[0-9]{2})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -43,7 +47,11 @@ def parse_boolean(c: str | Column) -> Column:
 def parse_timestamp(c: str | Column) -> Column:
     """ISO text to TIMESTAMP (UTC when no offset); invalid dates are NULL."""
     c = _col(c)
-    return F.when(c.rlike(_TIMESTAMP_TEXT), c.try_cast("timestamp"))
+    # Spark reads an offset only after seconds, so the parts left out are put in first.
+    full = F.regexp_replace(c, r"^(.{10})(Z|[+-][0-9]{2}:[0-9]{2})$", "$1T00:00:00$2")
+    full = F.regexp_replace(full, r"^(.{16})(Z|[+-][0-9]{2}:[0-9]{2})$", "$1:00$2")
+    text = F.when(c.rlike(_SHORT_WITH_OFFSET), full).otherwise(c)
+    return F.when(c.rlike(_TIMESTAMP_TEXT), text.try_cast("timestamp"))
 
 
 def parse_typed(c: str | Column, type_name: str) -> Column:

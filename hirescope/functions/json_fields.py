@@ -26,33 +26,28 @@ def _string_at(json_text: Column, path: str) -> Column:
     )
 
 
-def _single_value_kind(json_text: Column, kind: str, closer: str) -> Column:
+def _single_value_kind(json_text: Column, kind: str) -> Column:
     """True when the text is exactly one JSON value of the given kind.
 
     Spark's parser stops after the first complete value and ignores what
-    follows, so the text is parsed wrapped in brackets: trailing junk then
-    makes the wrapper invalid, and a second value shows up as a second element.
+    follows, so the text is parsed as the first element of a list that ends
+    with a 0. Anything else after the value breaks the list, closes it before
+    the 0, or pushes the 0 further back.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    ok = (
-        wrapped.isNotNull()
-        & second.isNull()
-        & F.schema_of_variant(first).startswith(kind)
-        & F.rtrim(json_text).endswith(closer)
-    )
+    wrapped = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(",0]")))
+    first, end, more = (F.try_variant_get(wrapped, f"$[{i}]", "variant") for i in range(3))
+    ok = end.isNotNull() & more.isNull() & F.schema_of_variant(first).startswith(kind)
     return F.coalesce(ok, F.lit(False))
 
 
 def is_json_object(json_text: Column) -> Column:
     """True when the text parses as one complete JSON object and nothing else."""
-    return _single_value_kind(json_text, "OBJECT", "}")
+    return _single_value_kind(json_text, "OBJECT")
 
 
 def is_json_array(json_text: Column) -> Column:
     """True when the text parses as one complete JSON array and nothing else."""
-    return _single_value_kind(json_text, "ARRAY", "]")
+    return _single_value_kind(json_text, "ARRAY")
 
 
 def feed_fields(json_text: Column) -> Column:
@@ -64,14 +59,28 @@ def feed_fields(json_text: Column) -> Column:
     return F.from_json(json_text, FEED_SCHEMA)
 
 
+def feed_skills(json_text: Column) -> Column:
+    """``ai_key_skills`` as an array; NULL unless the field itself is a JSON list.
+
+    Read apart from the other fields: as text, a list and a string that holds
+    a list's JSON text look the same.
+    """
+    return F.from_json(json_text, "ai_key_skills array<string>")["ai_key_skills"]
+
+
+def _of_list(list_text: Column, path: str) -> Column:
+    """The string at ``path`` of a text that is one complete JSON list, else NULL."""
+    return F.when(is_json_array(delete_lone_surrogates(list_text)), _string_at(list_text, path))
+
+
 def first_city(locations_text: Column) -> Column:
     """``address.addressLocality`` of the first listed location, else NULL."""
-    return _string_at(locations_text, "$[0].address.addressLocality")
+    return _of_list(locations_text, "$[0].address.addressLocality")
 
 
 def first_string_element(list_text: Column) -> Column:
     """The first element of a JSON list when it is a string, else NULL."""
-    return _string_at(list_text, "$[0]")
+    return _of_list(list_text, "$[0]")
 
 
 def object_message(json_text: Column) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.json_fields import (
     feed_fields,
+    feed_skills,
     first_city,
     first_string_element,
     is_json_array,
@@ -115,11 +116,15 @@ def project_fields(records: DataFrame, text_col: str) -> DataFrame:
     """Add the 18 kept feed fields as text columns parsed from ``text_col``.
 
     Every other key of the object is dropped; a kept key that is absent or
-    JSON null reads as NULL, so objects with fewer keys still fit.
+    JSON null reads as NULL, so objects with fewer keys still fit. The skill
+    list also comes as an array, in ``skill_list``.
     """
-    return records.withColumn("_f", feed_fields(F.col(text_col))).select(
-        "*", *[F.col(f"_f.{c}").alias(c) for c in FEED_FIELDS]
-    ).drop("_f")
+    return (
+        records.withColumn("_f", feed_fields(F.col(text_col)))
+        .select("*", *[F.col(f"_f.{c}").alias(c) for c in FEED_FIELDS])
+        .withColumn("skill_list", feed_skills(F.col(text_col)))
+        .drop("_f")
+    )
 
 
 def stamp_load(
@@ -160,19 +165,14 @@ def raw_posting_rows(
     return stamped.select(*[exprs.get(c, F.col(c)).alias(c) for c in RAW_POSTING_COLUMNS])
 
 
-def skill_list(text: Column) -> Column:
-    """A JSON list parsed as ``array<string>``; NULL when the text is not a list."""
-    return F.when(F.json_array_length(text).isNotNull(), F.from_json(text, "array<string>"))
-
-
 def split_skill_rows(shaped: DataFrame, key_cols: list[str]) -> DataFrame:
-    """One child row per element of ``ai_key_skills``: keys, ``position``, ``skill``.
+    """One child row per element of ``skill_list``: keys, ``position``, ``skill``.
 
     Repeats and NULL elements are kept; an empty, absent or NULL list gives no rows.
     """
     return shaped.select(
         *key_cols,
-        F.posexplode(skill_list(F.col("ai_key_skills"))).alias("position", "skill"),
+        F.posexplode("skill_list").alias("position", "skill"),
     )
 
 
@@ -217,8 +217,9 @@ def split_child_table(shaped: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Each line with escaped lone surrogates deleted; everything else unchanged."""
-    return lines.withColumn("line", delete_lone_surrogates(F.col("line")))
+    """Each JSON line with escaped lone surrogates deleted; other lines stay as they are."""
+    clean = delete_lone_surrogates(F.col("line"))
+    return lines.withColumn("line", F.when(is_json_object(clean), clean).otherwise(F.col("line")))
 
 
 def line_status(line: Column) -> Column:
@@ -249,7 +250,7 @@ def shape_lines(lines: DataFrame) -> DataFrame:
     same version); different lines or files never do.
     """
     clean = posting_lines(lines)
-    return assign_row_id(project_fields(clean, "_text"), "file_name", "_text")
+    return assign_row_id(project_fields(clean, "_text"), "file_name", "line")
 
 
 def line_fields(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ which cuts the lineage so a lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,7 +106,6 @@ def weighted_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-9,
-    max_rounds: int = 2000,
     check_every: int = 4,
 ) -> DataFrame:
     """PageRank on an undirected weighted graph ``(a, b, weight)``.
@@ -114,8 +115,7 @@ def weighted_rank(
     conserved and sums to 1. Stops when the L1 change over a round drops
     below ``tol``, checked (and checkpointed, which keeps each round's plan
     small) every ``check_every`` rounds. With damping below 1 the change
-    shrinks geometrically, so ``max_rounds`` is never reached in practice; if
-    it were, an error is raised rather than returning unconverged ranks.
+    shrinks geometrically, so the loop always ends.
     Returns ``(node, rank)``.
     """
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight").unionByName(
@@ -133,7 +133,7 @@ def weighted_rank(
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     ranks = _round_state(nodes.withColumn("rank", F.lit(1.0 / n)))
     base = (1.0 - damping) / n
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         flow = (
             trans.join(ranks.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -154,4 +154,3 @@ def weighted_rank(
                 return ranks
         else:
             ranks = new
-    raise RuntimeError(f"rank did not converge to {tol} in {max_rounds} rounds")

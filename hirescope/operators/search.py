@@ -3,9 +3,8 @@
 A search matches postings with ``as_of - lookback_days < date_posted <= as_of``.
 That is a range join; Spark has no range-join operator, so each search is
 expanded to the UTC days its window touches and joined to postings on the
-day (an equi-join), then the exact bounds are applied. The expanded search
-side is broadcast only after counting it against a limit; beyond the limit
-the join shuffles both sides and AQE splits hot days.
+day (an equi-join), then the exact bounds are applied. Adaptive execution
+broadcasts the searches where they are small, and splits hot days otherwise.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Broadcast the expanded search windows only up to this many (search, day) rows.
-BROADCAST_WINDOW_ROWS = 200_000
-
 
 def _window_days(searches: DataFrame) -> DataFrame:
     start = F.col("as_of") - F.make_interval(days=F.col("lookback_days"))
@@ -31,8 +27,6 @@ def in_window(postings: DataFrame, searches: DataFrame) -> DataFrame:
     search column and every posting column.
     """
     days = _window_days(searches)
-    if days.count() <= BROADCAST_WINDOW_ROWS:
-        days = F.broadcast(days)
     p = postings.filter(F.col("date_posted").isNotNull()).withColumn(
         "_pday", F.to_date("date_posted")
     )

@@ -34,9 +34,11 @@ from hirescope.schemas import FEED_LINES_SCHEMA, STAGED_POSTING_FIELDS
 from hirescope.sources import sinks
 
 BATCH_COL = "_batch"
+#: Landed files per micro-batch: each is a task of its own, so a batch keeps a cluster busy.
+FILES_PER_BATCH = 1000
 
 
-def read_backfill_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_backfill_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the landed backfill files, ``files_per_batch`` files per micro-batch."""
     return (
         spark.readStream.schema(FEED_LINES_SCHEMA)
@@ -71,18 +73,15 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise query.exception()
 
 
-def stop_after_first_batch(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Stop a query as soon as its first micro-batch has committed."""
-    deadline = time.monotonic() + timeout_s
-    while time.monotonic() < deadline:
+def stop_after_first_batch(query: StreamingQuery) -> None:
+    """Stop a query as soon as its first micro-batch has committed, however long that takes."""
+    while True:
         if query.exception() is not None:
             raise query.exception()
         if any(p.get("batchId") == 0 for p in query.recentProgress):
             query.stop()
             return
         time.sleep(0.2)
-    query.stop()
-    raise TimeoutError("first micro-batch did not finish in time")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -120,7 +119,7 @@ def ingest_feed_stream(
     landing: str,
     history_root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     first_batch_only: bool = False,
     name: str = "backfill",
 ) -> None:
@@ -175,7 +174,7 @@ def run_partials(
     out_path: str,
     checkpoint: str,
     partial: Callable[[DataFrame], DataFrame],
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Maintain per-batch partial results of ``partial`` under ``out_path``."""
     stream = read_backfill_stream(spark, landing, files_per_batch)
@@ -251,18 +250,24 @@ def file_combine(partials: DataFrame) -> DataFrame:
 
 
 def week_of_file(file_name) -> F.Column:
-    """The ``YYYY-MM-DD`` date in a backfill file's name: the week it covers."""
-    return F.to_date(F.regexp_extract(file_name, r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
+    """The ``YYYY-MM-DD`` date in a backfill file's name: the week it covers, or NULL."""
+    return F.regexp_extract(file_name, r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
 
 
 def late_partial(batch: DataFrame, max_days: int = 28) -> DataFrame:
-    """Per file: posting lines posted over ``max_days`` before its week, and undated ones."""
-    lines = _posting_lines(batch).withColumn("week_start", week_of_file(F.col("file_name")))
+    """Per file: posting lines posted over ``max_days`` before its week, and undated ones.
+
+    A file without posting lines has a row of zeros.
+    """
+    week = week_of_file(F.col("file_name")).alias("week_start")
+    lines = _posting_lines(batch).select("*", week)
     cutoff = F.date_sub("week_start", max_days).cast("timestamp")
-    return lines.groupBy("file_name", "week_start").agg(
+    none = F.lit(0).cast("bigint")
+    files = batch.select("file_name", week, none.alias("late"), none.alias("undated")).distinct()
+    return files.unionByName(lines.groupBy("file_name", "week_start").agg(
         F.count_if(F.col("_ts") < cutoff).alias("late"),
         F.count_if(F.col("_ts").isNull()).alias("undated"),
-    )
+    ))
 
 
 def late_combine(partials: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def test_stream_ingest_restart_equals_batch(spark, scratch, landing):
     lines, path = landing
     history = os.path.join(scratch, "history")
     checkpoint = os.path.join(scratch, "checkpoint")
-    backfill.ingest_feed_stream(spark, path, history, checkpoint, first_batch_only=True)
+    backfill.ingest_feed_stream(spark, path, history, checkpoint, files_per_batch=1, first_batch_only=True)
     first, _ = sinks.read_history(spark, history)
     first_count = first.count()
     backfill.ingest_feed_stream(spark, path, history, checkpoint)
