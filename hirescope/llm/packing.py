@@ -8,10 +8,8 @@ next to each other and end up in the same sequences.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
-import string
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,61 +32,18 @@ DIMENSIONS, BITS = 3, 10
 BUCKETS = 4096
 
 
-class CachedTokenizer:
-    """Token ids of whole texts, by a tokenizers file, remembering words.
-
-    Byte-level BPE never joins a word with the space after it, nor letters with
-    the marks after them, so a text can be encoded piece by piece, each piece
-    with its leading space. Only a space between two other blanks belongs to a
-    longer run; such texts are encoded whole.
-    """
-
-    REMEMBERED = 400_000
-    MARKS = "".join(c for c in string.punctuation if c not in "'_")
-    _RUN = re.compile(r"\s \s")
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {"": b""}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of ``words``, each encoded with a leading space."""
-        if len(self.words) + 2 * len(words) > self.REMEMBERED:
-            self.words.clear()
-        if len(self.marks) > self.REMEMBERED // 10:
-            self.marks = {"": b""}
-        heads = {w: head for w in words if (head := w.rstrip(self.MARKS)).isalpha()}
-        new = [w for w in {heads.get(w, w) for w in words} if w not in self.words]
-        self.words.update(zip(new, self._encode([" " + w for w in new])))
-        tails = [t for t in {w[len(h) :] for w, h in heads.items()} if t not in self.marks]
-        self.marks.update(zip(tails, self._encode(tails)))
-        self.words.update({w: self.words[h] + self.marks[w[len(h) :]] for w, h in heads.items()})
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit integers."""
-        if self._RUN.search(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        missing = {w for w in rest if w not in self.words}
-        if missing:
-            self._learn(missing)
-            if not all(map(self.words.__contains__, rest)):
-                self._learn(set(rest))
-        return b"".join([*self._encode([first]), *map(self.words.__getitem__, rest)])
+#: How the byte-level vocabulary splits a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> CachedTokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return CachedTokenizer(path)
+def tokenizer(ranks_file: str):
+    """The byte-level BPE of a file with a base64 token and its rank on each line."""
+    import tiktoken
+
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
@@ -131,16 +86,15 @@ def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
     return hilbert_index(cells, BITS)
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def tokenize(docs: DataFrame, ranks_file: str) -> DataFrame:
     """``doc_id, ids, curve``: each text's ids with the end id, as 32-bit integers, and its key."""
 
     @pandas_udf("ids binary, curve long")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = _tokenizer(tokenizer_file), np.array([END], "<u4").tobytes()
+        encode_text = tokenizer(ranks_file).encode_to_numpy
         for texts in batches:
-            ids = [tokenizer.encode(text or "") + end for text in texts]
-            keys = curve_keys([np.frombuffer(x, "<u4") for x in ids])
-            yield pd.DataFrame({"ids": ids, "curve": keys})
+            ids = [np.append(encode_text(text or ""), END).astype("<u4") for text in texts]
+            yield pd.DataFrame({"ids": [x.tobytes() for x in ids], "curve": curve_keys(ids)})
 
     return docs.withColumn("_found", encode("text")).select("doc_id", "_found.*")
 
@@ -176,7 +130,7 @@ def _fill(batches: Iterator[pd.DataFrame], length: int, first_id: int) -> Iterat
     yield rest
 
 
-def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE) -> DataFrame:
+def pack(docs: DataFrame, ranks_file: str, length: int = SEQUENCE) -> DataFrame:
     """Pieces of documents placed in sequences of at most ``length`` tokens.
 
     Returns ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``:
@@ -191,7 +145,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE) -> DataFr
     """
     spark = docs.sparkSession
     table = f"{run_folder(spark, 'tokens')}/tokens"
-    tokenize(docs, tokenizer_file).write.option("compression", "zstd").parquet(table)
+    tokenize(docs, ranks_file).write.option("compression", "zstd").parquet(table)
     tokens = spark.read.parquet(table)
     ordered = tokens.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id")
     columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
@@ -210,7 +164,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE) -> DataFr
 
 def packed_corpus(docs: DataFrame) -> DataFrame:
     """``pack`` with the byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

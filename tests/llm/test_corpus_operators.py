@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from hirescope.llm import (
     decontamination,
@@ -114,15 +115,21 @@ def test_quality_of_odd_texts(spark, docs, empty):
         assert len(scores) == docs.count() and all(0 <= r.score <= 1 for r in scores)
 
 
-def test_packed_pieces_rebuild_every_document(spark, docs, texts, empty):
+@pytest.fixture(scope="module")
+def reference_tokenizer():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def test_packed_pieces_rebuild_every_document(docs, texts, empty, reference_tokenizer):
     pieces = [r.asDict() for r in packing.packed_corpus(docs).collect()]
-    tokenizer = packing.CachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).tokenizer
     ids, sequences = {}, {}
     for p in sorted(pieces, key=lambda p: p["start"]):
         assert p["start"] == len(ids.setdefault(p["doc_id"], []))
         ids[p["doc_id"]] += np.frombuffer(p["ids"], "<u4").tolist()
     for i, text in texts.items():
-        assert ids[i] == tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END]
+        assert ids[i] == reference_tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END]
     for p in sorted(pieces, key=lambda p: p["offset"]):
         assert p["offset"] == sequences.get(p["sequence_id"], 0)
         sequences[p["sequence_id"]] = p["offset"] + p["length"]
@@ -130,14 +137,12 @@ def test_packed_pieces_rebuild_every_document(spark, docs, texts, empty):
     assert packing.packed_corpus(empty).count() == 0
 
 
-def test_remembered_words_encode_like_whole_texts():
-    cached = packing.CachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    cached.REMEMBERED = 40
+def test_ids_equal_those_of_the_same_vocabulary_in_another_library(reference_tokenizer):
+    ranks = packing.tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     rng = random.Random(1)
-    for _ in range(3000):
-        text = "".join(rng.choice(" \n\t a'sllB1.,_é½²漢%-") for _ in range(rng.randrange(14)))
-        whole = cached.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(cached.encode(text), "<u4").tolist() == whole
+    texts = ["".join(rng.choice(" \n\t\u00a0 a'sllB1.,_é½²漢%-") for _ in range(rng.randrange(30))) for _ in range(5000)]
+    for text in [*texts, "x<|endoftext|> y", "a" * 3000, "\u3000 \U0001f600\u200d"]:
+        assert ranks.encode_to_numpy(text).tolist() == reference_tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_hilbert_curve_visits_neighbours():
