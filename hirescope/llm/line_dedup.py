@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,19 +66,18 @@ def _key(line: Column, length: Column, k: int, start: Column, size: Column) -> C
     return F.xxhash64(F.lit(k), length, F.substring(line, (start + 1).cast("int"), size.cast("int")))
 
 
-def segment_keys(line: Column, most: int) -> Column:
-    """One key per segment of a line."""
-    n = F.length(line)
+def segment_keys(line: Column, n: Column, most: int) -> Column:
+    """One key per segment of a line of ``n`` characters."""
     return F.array(*(_key(line, n, k, *_segment(n, k, most)) for k in range(most + 1)))
 
 
-def probe_keys(line: Column, most: int) -> Column:
+def probe_keys(line: Column, n: Column, most: int) -> Column:
     """Keys of the substrings where a line as long or shorter may have its segments.
 
     If ``k`` edits lie left of a segment, at most ``most - k`` lie right of it,
     which bounds how far the segment can have moved.
     """
-    n, keys = F.length(line), []
+    keys = []
     for less in range(most + 1):
         for k in range(most + 1):
             start, size = _segment(n - less, k, most)
@@ -87,6 +87,19 @@ def probe_keys(line: Column, most: int) -> Column:
     return F.array_compact(F.array(*keys))
 
 
+def character_parities(lines: pd.Series) -> pd.Series:
+    """For each of 64 classes of characters, whether a line has an odd number of them, as bits.
+
+    An edit changes two of these bits at most.
+    """
+    if not len(lines):
+        return pd.Series([], dtype="int64")
+    codes = np.frombuffer("\n".join(["", *lines]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    bits = np.uint64(1) << (codes * np.uint32(0x9E3779B1) >> np.uint32(26)).astype(np.uint64)
+    starts = np.cumsum([0, *(lines.str.len() + 1)])[:-1]
+    return pd.Series(np.bitwise_xor.reduceat(bits, starts).view(np.int64))
+
+
 def _lines(docs: DataFrame, shortest: int) -> DataFrame:
     """``line_id, place, line`` of each line that may be a copy; its place is document and number."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -103,10 +116,21 @@ def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
         # Uses every column, so that all reads below share one shuffle of the lines.
         .filter("place IS NOT NULL AND line IS NOT NULL")
     )
-    segments = distinct.select(F.col("line_id").alias("a"), F.explode(segment_keys(F.col("line"), most)).alias("key"))
-    probes = distinct.select(F.col("line_id").alias("b"), F.explode(probe_keys(F.col("line"), most)).alias("key"))
-    pairs = segments.join(probes, "key").filter("a != b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    @pandas_udf("long")
+    def parities(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from map(character_parities, batches)
+
+    sized = distinct.select("line_id", "line", F.length("line").alias("n"), parities("line").alias("odd"))
+    segments = sized.select("line_id", "odd", F.explode(segment_keys(F.col("line"), F.col("n"), most)).alias("key"))
+    probes = sized.select("line_id", "odd", F.explode(probe_keys(F.col("line"), F.col("n"), most)).alias("key"))
+    a, b = segments.alias("a"), probes.alias("b")
+    # Checked inside the join: many lines may share a segment and differ elsewhere.
+    alike = F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd"))) <= 2 * most
+    meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id")) & alike
+    pairs = a.join(b, meet).select(
+        F.least("a.line_id", "b.line_id").alias("a"), F.greatest("a.line_id", "b.line_id").alias("b")
+    ).distinct()
 
     @pandas_udf("boolean")
     def close(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
