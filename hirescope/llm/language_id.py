@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from hirescope.llm.text import read_documents
+from hirescope.llm.text import read_documents, small_batches
 
 #: Documents per language that the model learns from.
 SAMPLE = 400
@@ -114,6 +114,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A NULL text, or one without a letter, is ``und`` with score 0.
     """
+    small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @pandas_udf("lang_pred string, score double")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from hirescope.llm.text import read_documents
+from hirescope.llm.text import read_documents, small_batches
 
 #: Edits (characters put in, left out or changed) between lines that count as the same.
 MAX_EDITS = 1
@@ -109,6 +109,7 @@ def _lines(docs: DataFrame, shortest: int) -> DataFrame:
 
 def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
     """``line_id`` of each distinct line that is close to, but not equal to, an earlier one."""
+    small_batches(docs)
     distinct = (
         _lines(docs, shortest)
         .groupBy("line_id")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from hirescope.llm.text import read_documents
+from hirescope.llm.text import read_documents, small_batches
 from hirescope.session import run_folder
 
 SEQUENCE = 2048
@@ -143,6 +143,7 @@ def pack(docs: DataFrame, ranks_file: str, length: int = SEQUENCE) -> DataFrame:
     its input twice. The sort breaks ties by ``doc_id``, so many equal
     documents spread over tasks.
     """
+    small_batches(docs)
     spark = docs.sparkSession
     table = f"{run_folder(spark, 'tokens')}/tokens"
     tokenize(docs, ranks_file).write.option("compression", "zstd").parquet(table)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from hirescope.llm.language_id import held_out
-from hirescope.llm.text import read_documents
+from hirescope.llm.text import read_documents, small_batches
 from hirescope.llm.tokens import WORDS_AND_MARKS, mixed, token_hashes
 from hirescope.sources.tables import read_table
 
@@ -110,6 +110,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with ``score``: how likely the text is good, 0 to 1. A NULL text scores as empty."""
+    small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @pandas_udf("double")

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from hirescope.llm.text import lower_ascii, read_documents
+from hirescope.llm.text import lower_ascii, read_documents, small_batches
 from hirescope.operators.graph import components_of_links
+from hirescope.session import checkpointed
 
 #: Words in a shingle, and bits in which linked fingerprints may differ.
 SHINGLE, MAX_BITS = 3, 3
@@ -114,9 +115,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     Documents of one fingerprint are one node of the graph, so copies are never
     paired with each other. A text without words has fingerprint 0 and is
     linked like any other. Rows that repeat a document come back repeated; a
-    NULL ``doc_id`` is never the least of a group unless it is alone.
+    NULL ``doc_id`` is never the least of a group unless it is alone. Fingerprints
+    are stored once, as several steps read them.
     """
-    prints = with_fingerprint(docs, shingle)
+    small_batches(docs)
+    prints = checkpointed(with_fingerprint(docs, shingle))
     least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     nodes = components_of_links(link_fingerprints(prints, max_bits), "a", "b")
     grouped = least.join(nodes, F.col("fingerprint") == F.col("node"), "left").select(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from hirescope.llm.text import read_documents
+from hirescope.llm.text import read_documents, small_batches
 from hirescope.llm.tokens import BETWEEN_BLANKS, mixed, token_hashes
 
 #: Words in a window, and in the runs that anchors are taken from.
@@ -147,6 +147,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     id are not compared. All documents go into the join, as they do when spans
     are cut out of them, so that both joins read one shuffle of the texts.
     """
+    small_batches(docs)
     texts = docs.select("doc_id", "text")
     used = _anchored(texts).filter("doc_id IS NOT NULL")
     shared = used.groupBy("anchor").agg(F.sum("uses").alias("n")).filter("n > 1")

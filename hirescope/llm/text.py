@@ -20,6 +20,15 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def small_batches(docs: DataFrame) -> None:
+    """Send texts to Python workers a few hundred at a time.
+
+    The default of 10,000 rows suits numbers; that many texts, with what is
+    made of them, take hundreds of megabytes in each worker.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only, so results do not depend on a locale or a Unicode version."""
     return F.translate(text, UPPER, UPPER.lower())
