@@ -11,7 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import delete_lone_surrogates
-from hirescope.schemas import FEED_SCHEMA
+from hirescope.schemas import FEED_FIELDS, FEED_SCHEMA
+
+# A kept field's key, and its value where that is a number with a fraction or an exponent.
+_DECIMAL_FIELD = (
+    rf'("(?:{"|".join(FEED_FIELDS)})"\s*:\s*)'
+    r"(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))"
+)
 
 
 def _variant(json_text: Column) -> Column:
@@ -50,13 +56,22 @@ def is_json_array(json_text: Column) -> Column:
     return _single_value_kind(json_text, "ARRAY")
 
 
+def quote_decimals(json_text: Column) -> Column:
+    """Put kept fields' numbers with a fraction or an exponent in quotes.
+
+    Spark reads such numbers as doubles, so as text ``1.50`` would become
+    ``1.5``. A key inside a string has escaped quotes and is left alone.
+    """
+    return F.regexp_replace(json_text, _DECIMAL_FIELD, '$1"$2"')
+
+
 def feed_fields(json_text: Column) -> Column:
     """Struct of the 18 kept feed fields, each as text.
 
     Strings come out verbatim, numbers and booleans as their JSON text, lists
     and objects as JSON text; absent keys and JSON null give NULL.
     """
-    return F.from_json(json_text, FEED_SCHEMA)
+    return F.from_json(quote_decimals(json_text), FEED_SCHEMA)
 
 
 def feed_skills(json_text: Column) -> Column:

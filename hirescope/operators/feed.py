@@ -26,6 +26,7 @@ from hirescope.functions.json_fields import (
     is_json_array,
     is_json_object,
     object_message,
+    quote_decimals,
 )
 from hirescope.functions.text import delete_lone_surrogates, stable_key
 from hirescope.schemas import FEED_FIELDS, RAW_POSTING_COLUMNS
@@ -58,12 +59,13 @@ def response_elements(responses: DataFrame) -> DataFrame:
     """One row per element of each response body that is a JSON array.
 
     Adds ``record_pos`` (0-based) and ``record`` (the element's JSON text, with
-    lone surrogate escapes deleted). Other bodies give no rows.
+    lone surrogate escapes deleted and decimals of kept fields in quotes). Other
+    bodies give no rows.
     """
     clean = responses.withColumn("_clean", delete_lone_surrogates(F.col("body")))
     return where_once(clean, is_json_array(F.col("_clean"))).select(
         *[c for c in responses.columns if c != "body"],
-        F.posexplode(F.from_json("_clean", "array<string>")).alias("record_pos", "record"),
+        F.posexplode(F.from_json(quote_decimals(F.col("_clean")), "array<string>")).alias("record_pos", "record"),
     )
 
 

@@ -64,3 +64,12 @@ def test_every_file_is_reported_as_late_or_not(spark):
     rows = [("2025-03-31.jsonl", 1, ""), ("undated.jsonl", 1, '{"id":"1","date_posted":"2025-01-01"}')]
     found = backfill.late_combine(backfill.late_partial(_lines(spark, rows)))
     assert as_set(found, *found.columns) == {("2025-03-31.jsonl", dt.date(2025, 3, 31), 0, 0), ("undated.jsonl", None, 0, 0)}
+
+
+def test_numbers_keep_their_text(spark):
+    objects = ['{"id":1.50,"title":"say \\"id\\": 2.50","url":"x"}', '{"id": 1e3}', '{"id":-0.10,"source":12}', '{"id":7}']
+    expected = [("1.50", 'say "id": 2.50', None), ("1e3", None, None), ("-0.10", None, "12"), ("7", None, None)]
+    found = feed.scan_feed(responses(spark, [("f", utc(2025, 6, 2), f"[{','.join(objects)}]")])).orderBy("record_pos")
+    assert [(r.id, r.title, r.source) for r in found.collect()] == expected
+    found = feed.line_fields(_lines(spark, [("f", i, x) for i, x in enumerate(objects)])).orderBy("line_no")
+    assert [(r.id, r.title, r.source) for r in found.collect()] == expected
