@@ -64,11 +64,8 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is one value: a whole JSON array cannot be split, so this suits
     many small responses; bulk exports belong in JSON Lines.
     """
-    return (
-        spark.read.option("wholetext", True)
-        .text(path)
-        .selectExpr("_metadata.file_path AS file_name", "value AS body")
-    )
+    files = spark.read.text(path, wholetext=True)
+    return files.selectExpr("_metadata.file_path AS file_name", "value AS body")
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

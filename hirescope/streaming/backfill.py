@@ -38,12 +38,21 @@ BATCH_COL = "_batch"
 FILES_PER_BATCH = 1000
 
 
-def read_backfill_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream the landed backfill files, ``files_per_batch`` files per micro-batch."""
-    return (
-        spark.readStream.schema(FEED_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
+def read_backfill_stream(
+    spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH, text_files: bool = False
+) -> DataFrame:
+    """Stream the landed backfill files, ``files_per_batch`` files per micro-batch.
+
+    With ``text_files`` they are the JSON Lines files themselves, named by their
+    path; their lines have no number, as a large file is read in several parts.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if not text_files:
+        return reader.schema(FEED_LINES_SCHEMA).parquet(landing)
+    return reader.text(landing).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
     )
 
 
@@ -122,16 +131,17 @@ def ingest_feed_stream(
     files_per_batch: int = FILES_PER_BATCH,
     first_batch_only: bool = False,
     name: str = "backfill",
+    text_files: bool = False,
 ) -> None:
     """Append landed backfill files to the raw history, each file once.
 
     Quarantined lines (blank or not a JSON object) go to
     ``<history_root>/quarantine``. With ``first_batch_only`` the stream stops
     after its first micro-batch; starting it again on the same checkpoint
-    resumes with the next file.
+    resumes with the next file. ``text_files`` reads ``.jsonl`` files as they are.
     """
     quarantine_path = os.path.join(history_root, "quarantine")
-    stream = read_backfill_stream(spark, landing, files_per_batch)
+    stream = read_backfill_stream(spark, landing, files_per_batch, text_files)
     query = _start(
         stream,
         lambda df, bid: ingest_batch(df, bid, history_root, quarantine_path, name),
