@@ -51,44 +51,25 @@ def search_postings(postings: DataFrame, searches: DataFrame) -> DataFrame:
                        "page_limit", "page_offset")
 
 
-def top_rows_per_group(
-    df: DataFrame,
-    group: str,
-    order: list[Column],
-    keep: Column,
-    salt_by: str = "_row_id",
-    salt_buckets: int = 32,
-) -> DataFrame:
-    """Rank rows within ``group`` and keep ranks ``<= keep`` (a column).
-
-    A single hot group would put all its rows in one sort task, so ranking
-    runs twice: first within (group, salt) buckets, salted by a hash of
-    ``salt_by``, keeping ``keep`` rows per bucket (the group's top rows
-    survive that cut), then over the survivors of each group. Adds ``_rank``.
-    """
-    salt = F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salt_buckets))
-    w1 = Window.partitionBy(group, "_salt").orderBy(*order)
-    pre = (
-        df.withColumn("_salt", salt)
-        .withColumn("_rank", F.row_number().over(w1))
-        .filter(F.col("_rank") <= keep)
-        .drop("_rank", "_salt")
-    )
-    w2 = Window.partitionBy(group).orderBy(*order)
-    return pre.withColumn("_rank", F.row_number().over(w2)).filter(F.col("_rank") <= keep)
+def page_postings(matches: DataFrame, last: int) -> DataFrame:
+    """One page per search: newest first, then job id (NULL last), then row id.
 
-
-def page_postings(matches: DataFrame) -> DataFrame:
-    """One page per search: newest first, then job id (NULL last), then row id."""
+    ``last`` is the greatest position that any page reaches. Matches are ranked
+    within each day of a search first, and only ``last`` of a day go on. Spark
+    applies such a fixed limit before the shuffle too, so a search that matches
+    most postings moves few of them, and no task sorts them all.
+    """
     order = [
         F.col("date_posted").desc(),
         F.col("job_id").asc_nulls_last(),
         F.col("_row_id").asc(),
     ]
-    ranked = top_rows_per_group(
-        matches, "search_id", order, F.col("page_offset") + F.col("page_limit")
-    )
-    return ranked.filter(F.col("_rank") > F.col("page_offset")).select(
+    ranked = matches.withColumn("_day", F.to_date("date_posted"))
+    for group in (["search_id", "_day"], ["search_id"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        ranked = ranked.withColumn("_rank", place).filter(F.col("_rank") <= last)
+    on_page = F.col("_rank").between(F.col("page_offset") + 1, F.col("page_offset") + F.col("page_limit"))
+    return ranked.filter(on_page).select(
         "search_id",
         F.col("_rank").cast("bigint").alias("position"),
         "_row_id",
@@ -98,6 +79,11 @@ def page_postings(matches: DataFrame) -> DataFrame:
     )
 
 
+def last_position(searches: DataFrame) -> int:
+    """The greatest position that a page of these searches reaches."""
+    return searches.agg(F.max(F.col("page_offset") + F.col("page_limit"))).first()[0] or 0
+
+
 def recent_posting_count(postings: DataFrame, searches: DataFrame) -> DataFrame:
     """Latest postings inside each search's window (text filters ignored)."""
     counts = in_window(postings, searches).groupBy("search_id").agg(

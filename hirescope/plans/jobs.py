@@ -31,7 +31,7 @@ from hirescope.operators import (
 from hirescope.plans import ingest, refresh
 from hirescope.plans.relations import Relations
 from hirescope.schemas import FEED_FIELDS, RAW_POSTING_COLUMNS, STAGED_POSTING_COLUMNS
-from hirescope.session import run_folder, prepare_session
+from hirescope.session import checkpointed, prepare_session, run_folder
 from hirescope.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -135,8 +135,11 @@ def hiring_company_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions in all four reports, whose staged postings are stored once."""
     r = _rel(spark, tables_dir)
-    return reports.order_report(r.daily_postings, r.monthly_trends, r.industry_summary, r.skill_demand)
+    r.postings = checkpointed(r.postings)
+    industries = marts.industry_summary(r.company_profiles, with_names=False)
+    return reports.order_report(r.daily_postings, r.monthly_trends, industries, r.skill_demand)
 
 
 # --- reports ------------------------------------------------------------------
@@ -198,7 +201,8 @@ def search_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search.page_postings(_matches(spark, tables_dir))
+    last = search.last_position(_searches(spark, tables_dir))
+    return search.page_postings(_matches(spark, tables_dir), last)
 
 
 def recent_posting_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -513,7 +517,8 @@ def replay_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evolve_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw history plus newly shaped loads that lack some columns."""
     raw = _raw(spark, tables_dir)
-    shaped = feed.response_postings(feed.shape_responses(_responses(spark, tables_dir)))
+    # Stored, as finding the absent columns reads the parsed rows as well.
+    shaped = checkpointed(feed.response_postings(feed.shape_responses(_responses(spark, tables_dir))))
     narrower = ingest.drop_absent_fields(shaped, [c for c in RAW_POSTING_COLUMNS if not c.startswith("_")])
     return ingest.evolve_schema(raw, narrower)
 

@@ -21,9 +21,14 @@ def raw_paths(root: str) -> tuple[str, str]:
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions present in ``df``; others stay."""
+    """Overwrite only the partitions present in ``df``; others stay.
+
+    Rows are brought together by partition first, in tasks of the advisory
+    size, so a partition gets a few whole files and not one from every task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -71,5 +76,5 @@ def publish_views(relations: dict[str, DataFrame]) -> None:
 
 def export_partitioned(df: DataFrame, path: str, partition_col: str) -> DataFrame:
     """Write a folder partitioned by ``partition_col`` (overwrite) and read it back."""
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

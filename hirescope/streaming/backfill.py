@@ -332,12 +332,44 @@ def latest_partial(batch: DataFrame) -> DataFrame:
     return _typed_lines(first_per_key(lines, ["id"], _latest_order()))
 
 
-def latest_combine(partials: DataFrame) -> DataFrame:
-    """The current table: the latest line per id over all batches' winners."""
+def upsert_latest(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Upsert a batch's latest lines into the current table under ``path``.
+
+    Each batch writes the table anew, from the version before it, as a version
+    named after the batch. A batch that is retried starts from the same version
+    and so changes nothing, and readers keep theirs while it runs.
+    """
+    updates = latest_partial(batch)
     order = [
         F.col("date_posted").desc_nulls_last(),
         F.col("file_name").desc_nulls_last(),
         F.col("line_no").desc_nulls_last(),
     ]
-    cols = [name for name, _, _ in STAGED_POSTING_FIELDS if name != "_row_id"]
-    return first_per_key(partials, ["id"], order).select(*cols, "file_name", "line_no")
+    before = _newest_version(_latest_versions(batch.sparkSession, path).filter(F.col(BATCH_COL) < batch_id))
+    _write_batch(first_per_key(before.unionByName(updates), ["id"], order), path, batch_id)
+
+
+def _latest_versions(spark: SparkSession, path: str) -> DataFrame:
+    types = [(name, typ) for name, _, typ in STAGED_POSTING_FIELDS if name != "_row_id"]
+    columns = [*types, ("file_name", "string"), ("line_no", "bigint"), ("id", "string"), (BATCH_COL, "bigint")]
+    schema = ", ".join(f"{name} {typ}" for name, typ in columns)
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(BATCH_COL).parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _newest_version(versions: DataFrame) -> DataFrame:
+    newest = versions.agg(F.max(BATCH_COL)).first()[0]
+    return versions.filter(F.col(BATCH_COL) == F.lit(newest)).drop(BATCH_COL)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The current table: the latest line of each id, typed, with its file and number."""
+    return _newest_version(_latest_versions(spark, path)).drop("id")
+
+
+def stream_latest(
+    spark: SparkSession, landing: str, path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
+    """Bring the current table under ``path`` up to date with the landed files."""
+    stream = read_backfill_stream(spark, landing, files_per_batch)
+    run_to_end(_start(stream, lambda df, bid: upsert_latest(df, bid, path), checkpoint))

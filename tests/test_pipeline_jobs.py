@@ -9,6 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from hirescope.operators import staging
 from hirescope.plans import jobs
 from hirescope.plans.sql import statements
 from hirescope.schemas import RAW_POSTING_COLUMNS, STAGED_POSTING_COLUMNS
@@ -99,6 +100,8 @@ def test_evolve_schema_keeps_every_row_by_name(spark, tables_dir):
     combined = jobs.evolve_schema(spark, tables_dir)
     assert combined.columns == RAW_POSTING_COLUMNS
     assert combined.count() == raw_rows + len(_landed_objects(tables_dir))
+    raw, landed = jobs.scan_raw(spark, tables_dir), jobs.ingest_feed_batch(spark, tables_dir)
+    assert _bag(combined.collect()) == _bag(raw.collect()) + _bag(landed.select(*combined.columns).collect())
 
 
 def test_merge_latest_keeps_one_row_per_id(spark, tables_dir):
@@ -108,6 +111,9 @@ def test_merge_latest_keeps_one_row_per_id(spark, tables_dir):
     landed_ids = {r.id for r in jobs.scan_feed(spark, tables_dir).select("id").collect()}
     assert merged.count() == len(raw_ids | landed_ids)
     assert merged.select("_row_id").distinct().count() == merged.count()
+    # Upserting gives what a rebuild from all versions gives.
+    rebuilt = staging.stage_postings(jobs.evolve_schema(spark, tables_dir))
+    assert _bag(merged.collect()) == _bag(rebuilt.collect())
 
 
 def test_publish_marts_counts_match_the_marts(spark, tables_dir):

@@ -95,11 +95,25 @@ def test_paging(spark):
     rows = [_row(f"r{i:02d}", str(i), f"2025-06-{1 + i:02d}T00:00:00") for i in range(20)]
     searches = spark.createDataFrame([(1, None, None, 100, as_of, 5, 3)], SEARCH_PROFILES_SCHEMA)
     matches = search.search_postings(staging.stage_postings(raw_postings(spark, rows)), searches)
-    page = search.page_postings(matches).orderBy("position").collect()
+    last = search.last_position(searches)
+    assert last == 8
+    page = search.page_postings(matches, last).orderBy("position").collect()
     assert [p.position for p in page] == [4, 5, 6, 7, 8]
     assert [p.job_id for p in page] == [16, 15, 14, 13, 12]
 
 
+def test_pages_of_a_busy_day_and_of_searches_with_other_limits(spark):
+    rows = [_row(f"r{i:02d}", str(i), f"2025-06-{1 + i // 15:02d}T00:00:{i % 15:02d}") for i in range(40)]
+    searches = spark.createDataFrame(
+        [(1, None, None, 100, utc(2025, 6, 30), 3, 9), (2, None, None, 100, utc(2025, 6, 30), 2, 0),
+         (3, None, None, 100, utc(2025, 6, 30), 9, 38)], SEARCH_PROFILES_SCHEMA)
+    matches = search.search_postings(staging.stage_postings(raw_postings(spark, rows)), searches)
+    page = search.page_postings(matches, search.last_position(searches))
+    assert as_set(page, "search_id", "position", "job_id") == {
+        (1, 10, 30), (1, 11, 29), (1, 12, 28), (2, 1, 39), (2, 2, 38), (3, 39, 1), (3, 40, 0)
+    }
+
+
 def test_repost_candidates_cross_bucket(spark):
     rows = [_row("a", "1", "2025-01-01T00:00:00", title="T"), _row("b", "2", "2025-01-07T23:00:00", title="T"),
             _row("c", "3", "2025-01-20T00:00:00", title="T"), _row("d", "4", "2025-01-26T00:00:00", title="T")]

@@ -98,14 +98,48 @@ def test_late_lines(spark, scratch, landing):
 
 def test_latest_versions(spark, scratch, landing):
     _, path = landing
-    latest = _run(spark, scratch, path, backfill.latest_partial, backfill.latest_combine)
+    current, checkpoint = os.path.join(scratch, "current"), os.path.join(scratch, "ck")
+    backfill.stream_latest(spark, path, current, checkpoint, files_per_batch=1)
+    latest = backfill.read_latest(spark, current)
     got = {(r.job_id, r.line_no, r.job_location, r.employment_type) for r in latest.collect()}
     assert got == {(1, 1, "Berlin", "FULL_TIME"), (2, 5, "Berlin", "FULL_TIME"), (3, 1, "Berlin", "FULL_TIME")}
     row1 = latest.filter(F.col("job_id") == 1).first()
     assert row1.file_name.endswith("b.jsonl")
 
 
+def test_latest_versions_survive_a_restart_and_a_retry(spark, scratch, landing):
+    _, path = landing
+    current, checkpoint = os.path.join(scratch, "current"), os.path.join(scratch, "ck")
+    backfill.stream_latest(spark, path, current, checkpoint)
+    name = "landing/backfill/2025-06-23/d.jsonl"
+    more = spark.createDataFrame(
+        [(name, 1, _line("3", "2025-06-20T10:00:00")), (name, 2, _line("2", "2024-01-01T10:00:00")),
+         (name, 3, _line("4", None))], FEED_LINES_SCHEMA
+    )
+    more.coalesce(1).write.mode("append").parquet(path)
+    backfill.stream_latest(spark, path, current, checkpoint)
+    rows = {(r.job_id, r.file_name[-7:], r.line_no) for r in backfill.read_latest(spark, current).collect()}
+    assert rows == {(1, "b.jsonl", 1), (2, "a.jsonl", 5), (3, "d.jsonl", 1), (4, "d.jsonl", 3)}
+    backfill.upsert_latest(more, 1, current)
+    again = {(r.job_id, r.file_name[-7:], r.line_no) for r in backfill.read_latest(spark, current).collect()}
+    assert again == rows
+    empty = more.limit(0)
+    assert backfill.read_latest(spark, os.path.join(scratch, "new")).count() == 0
+    backfill.upsert_latest(empty, 0, os.path.join(scratch, "new"))
+    assert backfill.read_latest(spark, os.path.join(scratch, "new")).count() == 0
+
+
+def test_monthly_trends(spark, scratch, landing):
+    _, path = landing
+    months = _run(spark, scratch, path, backfill.monthly_partial, backfill.monthly_combine)
+    got = {(str(r.month_start), r.monthly_job_count, r.prev_month_count) for r in months.collect()}
+    assert {("2025-01-01", 1), ("2025-06-01", 3), ("None", 2)} == {g[:2] for g in got}
+    assert ("2025-06-01", 3, 1) in got
+
+
 def test_skill_and_company_counts(spark, scratch, landing):
     _, path = landing
     sk = _run(spark, scratch, path, backfill.skill_partial, backfill.skill_combine)
     assert {tuple(r) for r in sk.collect()} == {("SQL", 2), ("Go", 1), ("Rust", 1)}
+    companies = backfill.company_combine(backfill.company_partial(landing[0]))
+    assert {tuple(r) for r in companies.collect()} == {("Acme", 3, 5), ("Birch", 0, 1)}
