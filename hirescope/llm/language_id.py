@@ -96,15 +96,20 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Fit on at most ``sample`` documents of each ``lang``, chosen by a hash of their id."""
+    """Fit on at most ``sample`` documents of each ``lang``, those whose ids have the least hashes.
+
+    Hashes are spread evenly, so the least ones of a language lie in a part of
+    the range that its size gives. Only ids in that part are ranked, and a
+    frequent language has no more of them than a rare one.
+    """
     labelled = docs.filter("text IS NOT NULL AND lang IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= sample)
-        .select("doc_id")
-    )
+    # One row per language, like the columns of the model itself.
+    sizes = F.broadcast(labelled.groupBy("lang").agg(F.count("*").alias("documents")))
+    hashed = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("place"))
+    share = F.col("place") / 2.0**64 + 0.5
+    near = hashed.join(sizes, "lang").filter(share * F.col("documents") < 4 * sample)
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    chosen = near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= sample).select("doc_id")
     rows = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text").collect()
     return LanguageModel([(r.lang, r.text) for r in rows])
 
