@@ -156,7 +156,10 @@ def repeated_lines(docs: DataFrame, most: int = MAX_EDITS, shortest: int = MIN_C
     first = lines.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     near = near_lines(docs, most, shortest).select("line_id", F.lit(None).cast(first.schema["first"].dataType).alias("first"))
     rules = first.filter("n > 1").select("line_id", "first").unionByName(near)
-    gone = lines.join(rules, "line_id").filter("first IS NULL OR place != first")
+    # Under a key of its own, so that both sides are shuffled for this join and adaptive
+    # execution can split a line that very many documents have.
+    rules = rules.select(F.bitwise_not("line_id").alias("key"), "first")
+    gone = lines.join(rules, F.bitwise_not("line_id") == F.col("key")).filter("first IS NULL OR place != first")
     return gone.groupBy("place.doc_id").agg(F.sort_array(F.collect_set("place.line_no")).alias("removed"))
 
 
