@@ -11,8 +11,8 @@ from hirescope.llm.text import read_documents, words
 MIN_WORDS, MAX_REPEATED = 20, 30
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
-#: A line is boilerplate when it is on more documents of its host than both limits.
-LINE_DOCUMENTS, LINE_SHARE = 20, 0.1
+#: A line is boilerplate when it is on more documents of its host, however large the host is.
+LINE_DOCUMENTS = 20
 #: Documents left with a smaller share of their words are rejected.
 MIN_LEFT = 0.5
 
@@ -69,9 +69,7 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_words(
-    docs: DataFrame, host: str, line_documents: int = LINE_DOCUMENTS, line_share: float = LINE_SHARE
-) -> DataFrame:
+def boilerplate_words(docs: DataFrame, host: str, line_documents: int = LINE_DOCUMENTS) -> DataFrame:
     """``doc_id, n_boilerplate``: words in lines that many documents of the host share.
 
     Lines are compared by hash, in lower case and with single spaces. Each
@@ -83,19 +81,11 @@ def boilerplate_words(
         docs.select("doc_id", F.col(host).alias("host"), F.explode(F.split("text", "\n")).alias("line"))
         .select("doc_id", F.coalesce("host", F.lit("")).alias("host"), line.alias("line"))
         .filter("line != ''")
-        .select("doc_id", "host", F.xxhash64("host", "line").alias("line"), F.size(F.split("line", " ")).alias("n"))
-        .groupBy("doc_id", "host", "line")
+        .select("doc_id", F.xxhash64("host", "line").alias("line"), F.size(F.split("line", " ")).alias("n"))
+        .groupBy("doc_id", "line")
         .agg(F.sum("n").alias("n"))
     )
-    hosts = docs.groupBy(F.coalesce(host, F.lit("")).alias("host")).agg(F.count("*").alias("host_documents"))
-    common = (
-        lines.groupBy("host", "line")
-        .agg(F.count("*").alias("documents"))
-        .filter(F.col("documents") > line_documents)
-        .join(hosts, "host")
-        .filter(F.col("documents") > line_share * F.col("host_documents"))
-        .select("line")
-    )
+    common = lines.groupBy("line").agg(F.count("*").alias("documents")).filter(F.col("documents") > line_documents)
     return lines.join(common, "line", "left_semi").groupBy("doc_id").agg(F.sum("n").alias("n_boilerplate"))
 
 

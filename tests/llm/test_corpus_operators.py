@@ -302,6 +302,15 @@ def test_boilerplate_depletes_documents(spark):
     assert [i for i, r in found.items() if not r.kept] == [0]
 
 
+def test_boilerplate_of_a_large_host(spark):
+    rng = random.Random(4)
+    common = words(rng, 30)
+    rows = [(i, f"{common}\n{words(rng, 8)}" if i < 25 else words(rng, 30), "a") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = quality_rules.judge_documents(docs).filter("n_boilerplate > 0").collect()
+    assert {(r.doc_id, r.n_boilerplate, r.kept) for r in found} == {(i, 30, False) for i in range(25)}
+
+
 def test_repeats_against_brute_force(docs, texts, empty):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
