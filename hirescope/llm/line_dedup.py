@@ -19,7 +19,7 @@ from hirescope.llm.text import read_documents, small_batches
 
 #: Edits (characters put in, left out or changed) between lines that count as the same.
 MAX_EDITS = 1
-#: Shorter lines say too little to be copies of each other; they always stay.
+#: Shorter lines say too little to be changed copies of each other; only equal ones repeat.
 MIN_CHARACTERS = 20
 
 
@@ -100,10 +100,10 @@ def character_parities(lines: pd.Series) -> pd.Series:
     return pd.Series(np.bitwise_xor.reduceat(bits, starts).view(np.int64))
 
 
-def _lines(docs: DataFrame, shortest: int) -> DataFrame:
-    """``line_id, place, line`` of each line that may be a copy; its place is document and number."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """``line_id, place, line`` of each line that is not blank; its place is document and number."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.filter(F.col("doc_id").isNotNull() & (F.length("line") >= shortest))
+    lines = lines.filter(F.col("doc_id").isNotNull() & (F.translate("line", " \t\x0b\x0c\r", "") != ""))
     return lines.select(F.xxhash64("line").alias("line_id"), F.struct("doc_id", "line_no").alias("place"), "line")
 
 
@@ -111,7 +111,8 @@ def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
     """``line_id`` of each distinct line that is close to, but not equal to, an earlier one."""
     small_batches(docs)
     distinct = (
-        _lines(docs, shortest)
+        _lines(docs)
+        .filter(F.length("line") >= shortest)
         .groupBy("line_id")
         .agg(F.min("line").alias("line"), F.min("place").alias("place"))
         # Uses every column, so that all reads below share one shuffle of the lines.
@@ -148,11 +149,12 @@ def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, most: int = MAX_EDITS, shortest: int = MIN_CHARACTERS) -> DataFrame:
     """``doc_id, removed``: the numbers, from 0, of the lines that repeat an earlier one.
 
-    A line repeats if an equal one, or one within ``most`` edits, comes earlier:
-    in a document with a smaller ``doc_id``, or further up in the same one.
+    A line repeats if an equal one comes earlier: in a document with a smaller
+    ``doc_id``, or further up in the same one. From ``shortest`` characters on,
+    an earlier line within ``most`` edits will do. Blank lines stay.
     Documents that lose nothing are left out, and so are rows without an id.
     """
-    lines = _lines(docs, shortest).select("line_id", "place")
+    lines = _lines(docs).select("line_id", "place")
     first = lines.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     near = near_lines(docs, most, shortest).select("line_id", F.lit(None).cast(first.schema["first"].dataType).alias("first"))
     rules = first.filter("n > 1").select("line_id", "first").unionByName(near)

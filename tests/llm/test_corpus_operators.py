@@ -203,8 +203,8 @@ def test_lines_against_brute_force(spark):
         seen, expected = [], {}
         for i, text in rows:
             for n, line in enumerate((text or "").split("\n")):
-                if len(line) >= 5:
-                    if any(edits(line, s) <= most for s in seen):
+                if line.strip():
+                    if any(line == s or min(len(line), len(s)) >= 5 and edits(line, s) <= most for s in seen):
                         expected.setdefault(i, []).append(n)
                     seen.append(line)
         found = line_dedup.repeated_lines(docs, most, 5)
@@ -215,6 +215,12 @@ def test_lines_against_brute_force(spark):
             assert kept[i] == left
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    rows = [(1, "Menu\n\nHome"), (2, "Menu\n\nHomes"), (3, " \nHome\n ")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.removed for r in found.collect()} == {2: [0], 3: [1]}
+
+
 def test_lines_of_odd_documents(docs, empty):
     assert line_dedup.remove_repeated_lines(docs).columns == docs.columns
     assert line_dedup.remove_repeated_lines(docs).count() == docs.count()
