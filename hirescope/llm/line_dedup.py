@@ -3,10 +3,15 @@
 Two lines within t edits of each other share one of the t + 1 segments that
 one of them is cut into, at nearly the same place. So lines meet under their
 segments and lengths, and only those pairs have their edit distance computed.
+
+In longer lines whole words may differ, more of them the longer the line is.
+So few changes leave a long run of words as it was, and lines that share a run
+of that length also share the least hash of the shorter runs inside it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from hirescope.llm.text import read_documents, small_batches
+from hirescope.llm.tokens import BETWEEN_BLANKS, run_hashes, token_hashes
 
 #: Edits (characters put in, left out or changed) between lines that count as the same.
 MAX_EDITS = 1
 #: Shorter lines say too little to be changed copies of each other; only equal ones repeat.
 MIN_CHARACTERS = 20
+#: One word in so many may differ as well (rounded, so from half as many words on).
+WORDS_AN_EDIT = 20
+#: Lines are compared by words in bands that start at these numbers of words.
+BANDS = (10, 20, 50, 100)
+
+#: Characters of scripts that put no blanks between words; each counts as a word.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff])")
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -100,6 +113,68 @@ def character_parities(lines: pd.Series) -> pd.Series:
     return pd.Series(np.bitwise_xor.reduceat(bits, starts).view(np.int64))
 
 
+def word_edits_allowed(n: int) -> int:
+    """Words that may be put in, left out or changed if the shorter line has ``n``."""
+    return (n + WORDS_AN_EDIT // 2) // WORDS_AN_EDIT
+
+
+def line_words(line: str) -> list[bytes]:
+    return _UNSPACED.sub(r" \1 ", line).encode("utf-8", "surrogatepass").split()
+
+
+def word_edits(a: list, b: list) -> int:
+    """Edit distance of two lists; the bits of a number hold one column of the table."""
+    while a and b and a[-1] == b[-1]:
+        a, b = a[:-1], b[:-1]
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    full, last, distance = (1 << len(a)) - 1, len(a) - 1, len(a)
+    more, less = full, 0  # where the column grows and shrinks by one
+    for word in b:
+        equal = places.get(word, 0)
+        across = (((equal & more) + more) ^ more) | equal
+        up, down = less | ~(across | more) & full, more & across
+        distance += (up >> last & 1) - (down >> last & 1)
+        up, down = up << 1 | 1, down << 1
+        equal |= less
+        more, less = (down | ~(equal | up)) & full, up & equal & full
+    return distance
+
+
+def word_fingerprints(lines: list[str]) -> list[np.ndarray]:
+    """For each line, hashes of which two lines share one if few enough of their words differ.
+
+    With ``t`` of ``n`` words changed, one of the ``t + 1`` runs between them has
+    at least ``(n - t) / (t + 1)`` words. Every stretch of that length gives the
+    least hash of the shorter runs inside it.
+    """
+    counts = np.array([len(line_words(x)) for x in lines], int)
+    hashes = token_hashes("\n".join(_UNSPACED.sub(r" \1 ", x) for x in lines), BETWEEN_BLANKS)
+    own = np.repeat(np.arange(len(lines)), counts)
+    found: list[list] = [[] for _ in lines]
+    for low, high in zip(BANDS, [*BANDS[1:], None]):
+        # The unchanged run is shortest where one more edit has just been allowed.
+        sizes = range(low, min(high or low + 2 * WORDS_AN_EDIT, low + 2 * WORDS_AN_EDIT))
+        stretch = min(-((t := word_edits_allowed(n)) - n) // (t + 1) for n in sizes)
+        inside = counts >= low
+        if high:
+            inside &= counts < high + word_edits_allowed(high - 1)
+        words, line = hashes[inside[own]], own[inside[own]]
+        if len(words) < stretch:
+            continue
+        run = stretch // 2 + (2 if stretch < 10 else 0)
+        least = np.lib.stride_tricks.sliding_window_view(run_hashes(words, run), stretch - run + 1).min(axis=1)
+        whole = line[: len(least)] == line[stretch - 1 :]
+        line, least = line[: len(least)][whole], least[whole]
+        starts = np.searchsorted(line, np.arange(len(lines) + 1))
+        for i in np.flatnonzero(inside):
+            found[i].append(least[starts[i] : starts[i + 1]])
+    return [np.unique(np.concatenate(x)) if x else np.zeros(0, np.int64) for x in found]
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """``line_id, place, line`` of each line that is not blank; its place is document and number."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -107,10 +182,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select(F.xxhash64("line").alias("line_id"), F.struct("doc_id", "line_no").alias("place"), "line")
 
 
-def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
-    """``line_id`` of each distinct line that is close to, but not equal to, an earlier one."""
-    small_batches(docs)
-    distinct = (
+def _distinct_lines(docs: DataFrame, shortest: int) -> DataFrame:
+    """``line_id, line, place``: each line of ``shortest`` characters or more, where it first stands."""
+    return (
         _lines(docs)
         .filter(F.length("line") >= shortest)
         .groupBy("line_id")
@@ -119,6 +193,52 @@ def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
         .filter("place IS NOT NULL AND line IS NOT NULL")
     )
 
+
+def lines_near_by_words(distinct: DataFrame) -> DataFrame:
+    """``line_id`` of each line of which an earlier one differs in few words for its length.
+
+    Lines that share a fingerprint are first compared with the earliest of them,
+    which settles most copies of one line; only the others are compared with all.
+    """
+
+    @pandas_udf("array<long>")
+    def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for lines in batches:
+            yield pd.Series(word_fingerprints(lines.tolist()), dtype=object)
+
+    @pandas_udf("boolean")
+    def close(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for left, right in batches:
+            pairs = [(line_words(a), line_words(b)) for a, b in zip(left, right)]
+            yield pd.Series([word_edits(a, b) <= word_edits_allowed(min(len(a), len(b))) for a, b in pairs], dtype=bool)
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        one = distinct.select(F.col("line_id").alias("earlier"), F.col("line").alias("line_a"))
+        two = distinct.select("line_id", F.col("line").alias("line_b"))
+        found = pairs.distinct().join(one, "earlier").join(two, "line_id").filter(close("line_a", "line_b"))
+        return found.select("line_id").distinct()
+
+    # From half as many words as allow an edit on, a line has that many characters at least.
+    long = distinct.filter(F.length("line") >= BANDS[0])
+    keys = long.select("line_id", "place", F.explode(prints("line")).alias("key")).repartition("key")
+    first = keys.groupBy("key").agg(F.min(F.struct("place", "line_id")).alias("first"), F.count("*").alias("n"))
+    shared = keys.join(first.filter("n > 1"), "key")
+    # By place, so that every read of the keys has the same columns and they are shuffled once.
+    settled = compared(shared.filter("first.place < place").select(F.col("first.line_id").alias("earlier"), "line_id"))
+    crowded = shared.filter("n > 2 AND first.place IS NOT NULL").select("key", "line_id", "place")
+    # Not an anti join: that would be moved below the shuffle of the keys, which then runs again.
+    done = settled.withColumn("done", F.lit(True))
+    open_lines = crowded.join(done, "line_id", "left").filter("done IS NULL")
+    a, b = crowded.alias("a"), open_lines.alias("b")
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.place") < F.col("b.place")))
+    return settled.unionByName(compared(pairs.select(F.col("a.line_id").alias("earlier"), F.col("b.line_id"))))
+
+
+def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
+    """``line_id`` of each distinct line that is close to, but not equal to, an earlier one."""
+    small_batches(docs)
+    distinct = _distinct_lines(docs, shortest)
+
     @pandas_udf("long")
     def parities(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield from map(character_parities, batches)
@@ -143,7 +263,7 @@ def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
     two = distinct.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"), F.col("place").alias("place_b"))
     found = pairs.join(one, "a").join(two, "b").filter(close("line_a", "line_b"))
     later = F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b"))
-    return found.select(later.alias("line_id")).distinct()
+    return found.select(later.alias("line_id")).unionByName(lines_near_by_words(distinct)).distinct()
 
 
 def repeated_lines(docs: DataFrame, most: int = MAX_EDITS, shortest: int = MIN_CHARACTERS) -> DataFrame:
@@ -151,7 +271,8 @@ def repeated_lines(docs: DataFrame, most: int = MAX_EDITS, shortest: int = MIN_C
 
     A line repeats if an equal one comes earlier: in a document with a smaller
     ``doc_id``, or further up in the same one. From ``shortest`` characters on,
-    an earlier line within ``most`` edits will do. Blank lines stay.
+    an earlier line within ``most`` edits will do, or one in which no more than
+    one word in ``WORDS_AN_EDIT`` differs. Blank lines stay.
     Documents that lose nothing are left out, and so are rows without an id.
     """
     lines = _lines(docs).select("line_id", "place")

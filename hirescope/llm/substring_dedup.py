@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from hirescope.llm.text import read_documents, small_batches
-from hirescope.llm.tokens import BETWEEN_BLANKS, mixed, token_hashes
+from hirescope.llm.tokens import BETWEEN_BLANKS, run_hashes, token_hashes
 
 #: Words in a window, and in the runs that anchors are taken from.
 WINDOW, RUN = 20, 8
@@ -101,15 +101,6 @@ def repeated_spans(passages: Iterator[np.ndarray], window: int = WINDOW) -> Iter
         yield spans
 
 
-def run_hashes(words: np.ndarray, run: int = RUN) -> np.ndarray:
-    """A hash for each run of words, of a text given as word hashes."""
-    n = max(0, len(words) - run + 1)
-    hashes = np.zeros(n, np.uint64)
-    for i in range(run):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
-    return mixed(hashes).view(np.int64)
-
-
 def anchors(runs: np.ndarray, window: int = WINDOW, run: int = RUN) -> np.ndarray:
     """The anchor of each window: the least hash of the runs inside it."""
     inside = window - run + 1
@@ -125,7 +116,7 @@ def _anchored(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for text in batch["text"]:
-                runs = run_hashes(token_hashes(text or "", BETWEEN_BLANKS))
+                runs = run_hashes(token_hashes(text or "", BETWEEN_BLANKS), RUN)
                 found.append(np.unique(runs[np.isin(runs, anchors(runs))], return_counts=True))
             yield pd.DataFrame(
                 {
@@ -161,7 +152,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                     continue
                 words = token_hashes(text, BETWEEN_BLANKS)
                 short = (words >> np.uint64(32)).astype("<u4")
-                at = anchors(run_hashes(words))
+                at = anchors(run_hashes(words, RUN))
                 if not len(at):
                     continue
                 cuts = np.concatenate([[0], np.flatnonzero(at[1:] != at[:-1]) + 1, [len(at)]])

@@ -48,3 +48,12 @@ def token_hashes(text: str, kinds: np.ndarray) -> np.ndarray:
     values = up[: len(codes)] * (codes + np.uint64(1))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
     return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
+def run_hashes(words: np.ndarray, run: int) -> np.ndarray:
+    """A hash for each run of words, of a text given as word hashes."""
+    n = max(0, len(words) - run + 1)
+    hashes = np.zeros(n, np.uint64)
+    for i in range(run):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
+    return mixed(hashes).view(np.int64)

@@ -215,6 +215,30 @@ def test_lines_against_brute_force(spark):
             assert kept[i] == left
 
 
+def test_lines_with_replaced_words(spark):
+    rng = random.Random(6)
+    base = [words(rng, n).split() for n in (8, 10, 12, 19, 20, 29, 31, 50, 70, 99, 101, 160) for _ in range(2)]
+    base.append(list("漢字仮名交文章例東京都大阪府京都山川海空森林田村町"))
+    rows = []
+    for i in range(100):
+        line = list(base[i % len(base)])
+        for _ in range(rng.randrange(1 + len(line) // 12)):
+            at = rng.randrange(len(line))
+            line[at : at + rng.randrange(2)] = rng.choice([[], ["new"], ["other"]])
+        rows.append((i, ("" if i % len(base) == 24 else " ").join(line)))
+    seen, expected = [], set()
+    for i, line in rows:
+        own = line_dedup.line_words(line)
+        for other, text in seen:
+            few = (min(len(own), len(other)) + 10) // 20
+            if line == text or abs(len(own) - len(other)) <= few and edits(own, other) <= few:
+                expected.add(i)
+                break
+        seen.append((own, line))
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == expected and 30 < len(expected) < 90
+
+
 def test_short_lines_repeat_only_if_equal(spark):
     rows = [(1, "Menu\n\nHome"), (2, "Menu\n\nHomes"), (3, " \nHome\n ")]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
