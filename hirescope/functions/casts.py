@@ -16,15 +16,11 @@ _INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 
 # Timestamps: YYYY-MM-DD, optionally T or space and hh:mm[:ss[.fraction]],
 # optionally Z or +hh:mm / -hh:mm. Text without an offset is UTC.
-_TIMESTAMP_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
-)
-
-
+_DATE, _OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}", r"(Z|[+-][0-9]{2}:[0-9]{2})"
+# What Spark reads as it is; "$" would also match before a final line feed.
+_TIMESTAMP_TEXT = _DATE + rf"([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]+)?{_OFFSET}?)?)?\z"
 # A date, or a time without seconds, followed directly by an offset.
-_SHORT_WITH_OFFSET = r"^.{10}([T ][0-9]{2}:[0-9]{2})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+_SHORT_WITH_OFFSET = _DATE + rf"([T ][0-9]{{2}}:[0-9]{{2}})?{_OFFSET}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -48,10 +44,11 @@ def parse_timestamp(c: str | Column) -> Column:
     """ISO text to TIMESTAMP (UTC when no offset); invalid dates are NULL."""
     c = _col(c)
     # Spark reads an offset only after seconds, so the parts left out are put in first.
-    full = F.regexp_replace(c, r"^(.{10})(Z|[+-][0-9]{2}:[0-9]{2})$", "$1T00:00:00$2")
-    full = F.regexp_replace(full, r"^(.{16})(Z|[+-][0-9]{2}:[0-9]{2})$", "$1:00$2")
-    text = F.when(c.rlike(_SHORT_WITH_OFFSET), full).otherwise(c)
-    return F.when(c.rlike(_TIMESTAMP_TEXT), text.try_cast("timestamp"))
+    time = F.when(F.length(c) < 17, F.lit("T00:00:00")).otherwise(F.concat(F.substring(c, 11, 6), F.lit(":00")))
+    full = F.concat(F.substring(c, 1, 10), time, F.regexp_extract(c, _OFFSET + r"\z", 1))
+    return F.when(c.rlike(_TIMESTAMP_TEXT), c.try_cast("timestamp")).when(
+        c.rlike(_SHORT_WITH_OFFSET), full.try_cast("timestamp")
+    )
 
 
 def parse_typed(c: str | Column, type_name: str) -> Column:

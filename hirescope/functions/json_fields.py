@@ -18,6 +18,8 @@ _DECIMAL_FIELD = (
     rf'("(?:{"|".join(FEED_FIELDS)})"\s*:\s*)'
     r"(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))"
 )
+# Stands before such a number while it is held as text; Unicode keeps this code point out of all texts.
+_MARK = "\ufdd0"
 
 
 def _variant(json_text: Column) -> Column:
@@ -56,22 +58,40 @@ def is_json_array(json_text: Column) -> Column:
     return _single_value_kind(json_text, "ARRAY")
 
 
-def quote_decimals(json_text: Column) -> Column:
-    """Put kept fields' numbers with a fraction or an exponent in quotes.
+def object_elements(json_text: Column) -> Column:
+    """For each element of a text that is one complete JSON array, whether it is an object; else NULL."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(",0]")))
+    elements, end, more = (
+        F.try_variant_get(wrapped, path, kind)
+        for path, kind in [("$[0]", "array<variant>"), ("$[1]", "variant"), ("$[2]", "variant")]
+    )
+    is_object = lambda x: F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False))
+    return F.when(end.isNotNull() & more.isNull(), F.transform(elements, is_object))
+
+
+def hold_decimals(json_text: Column) -> Column:
+    """Hold kept fields' numbers with a fraction or an exponent as marked text.
 
     Spark reads such numbers as doubles, so as text ``1.50`` would become
     ``1.5``. A key inside a string has escaped quotes and is left alone.
+    ``read_field`` gives the numbers back.
     """
-    return F.regexp_replace(json_text, _DECIMAL_FIELD, '$1"$2"')
+    return F.regexp_replace(json_text, _DECIMAL_FIELD, f'$1"{_MARK}$2"')
+
+
+def read_field(value: Column) -> Column:
+    """A field's text with the numbers that ``hold_decimals`` marked, in lists and objects too."""
+    held = rf'"?{_MARK}([-+.0-9eE]+)"?'
+    return F.when(F.contains(value, F.lit(_MARK)), F.regexp_replace(value, held, "$1")).otherwise(value)
 
 
 def feed_fields(json_text: Column) -> Column:
-    """Struct of the 18 kept feed fields, each as text.
+    """Struct of the 18 kept feed fields, each as text to be read with ``read_field``.
 
     Strings come out verbatim, numbers and booleans as their JSON text, lists
     and objects as JSON text; absent keys and JSON null give NULL.
     """
-    return F.from_json(quote_decimals(json_text), FEED_SCHEMA)
+    return F.from_json(json_text, FEED_SCHEMA)
 
 
 def feed_skills(json_text: Column) -> Column:
@@ -80,7 +100,7 @@ def feed_skills(json_text: Column) -> Column:
     Read apart from the other fields: as text, a list and a string that holds
     a list's JSON text look the same.
     """
-    return F.from_json(json_text, "ai_key_skills array<string>")["ai_key_skills"]
+    return F.transform(F.from_json(json_text, "ai_key_skills array<string>")["ai_key_skills"], read_field)
 
 
 def _of_list(list_text: Column, path: str) -> Column:

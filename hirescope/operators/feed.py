@@ -23,10 +23,12 @@ from hirescope.functions.json_fields import (
     feed_skills,
     first_city,
     first_string_element,
+    hold_decimals,
     is_json_array,
     is_json_object,
+    object_elements,
     object_message,
-    quote_decimals,
+    read_field,
 )
 from hirescope.functions.text import delete_lone_surrogates, stable_key
 from hirescope.schemas import FEED_FIELDS, RAW_POSTING_COLUMNS
@@ -55,28 +57,45 @@ def load_id(ts: Column) -> Column:
     return F.format_string("%d.%06d", F.floor(us / 1_000_000), F.pmod(us, F.lit(1_000_000)))
 
 
-def response_elements(responses: DataFrame) -> DataFrame:
-    """One row per element of each response body that is a JSON array.
+def read_bodies(responses: DataFrame) -> DataFrame:
+    """One row per element of each response body, and one for a body without elements.
 
-    Adds ``record_pos`` (0-based) and ``record`` (the element's JSON text, with
-    lone surrogate escapes deleted and decimals of kept fields in quotes). Other
-    bodies give no rows.
+    Adds ``record_pos`` (0-based), ``record`` (the JSON text of an element that is
+    an object, cleaned and with decimals held, else NULL) and ``reason``: why the
+    body was rejected, NULL if it is a JSON array. Each body is read once for both.
     """
     clean = responses.withColumn("_clean", delete_lone_surrogates(F.col("body")))
-    return where_once(clean, is_json_array(F.col("_clean"))).select(
-        *[c for c in responses.columns if c != "body"],
-        F.posexplode(F.from_json(quote_decimals(F.col("_clean")), "array<string>")).alias("record_pos", "record"),
+    graded = clean.withColumn("_objects", object_elements(F.col("_clean")))
+    records = F.zip_with(
+        F.from_json(hold_decimals(F.col("_clean")), "array<string>"),
+        "_objects",
+        lambda text, is_object: F.struct(F.when(is_object, text).alias("record")),
+    )
+    listed = F.col("_objects").isNotNull()
+    message = F.concat(F.lit("service error: "), object_message(F.col("_clean")))
+    reason = F.when(~listed, F.coalesce(message, F.lit("body is not a JSON array")))
+    return (
+        graded.withColumn("_records", F.when(listed, records))
+        .withColumn("reason", reason)
+        .select(*[c for c in responses.columns if c != "body"], "reason", F.posexplode_outer("_records").alias("record_pos", "_r"))
+        .select("*", F.col("_r.record").alias("record"))
+        .drop("_r")
     )
 
 
+def response_elements(responses: DataFrame) -> DataFrame:
+    """The elements of ``read_bodies``; bodies that are no JSON array give no rows."""
+    return read_bodies(responses).filter(F.col("record_pos").isNotNull()).drop("reason")
+
+
 def scan_feed(responses: DataFrame) -> DataFrame:
-    """Landed responses to one row per posting object with the 18 kept fields as text."""
-    el = response_elements(responses)
-    return el.select(
-        "file_name",
-        F.col("record_pos").cast("int").alias("record_pos"),
-        feed_fields(F.col("record")).alias("f"),
-    ).select("file_name", "record_pos", *[F.col(f"f.{c}").alias(c) for c in FEED_FIELDS])
+    """Landed responses to one row per array element with the 18 kept fields as text.
+
+    An element that is no object has no fields, so all of them are NULL.
+    """
+    el = response_elements(responses).withColumn("_f", feed_fields(F.col("record")))
+    fields = [read_field(F.col(f"_f.{c}")).alias(c) for c in FEED_FIELDS]
+    return el.select("file_name", F.col("record_pos").cast("int").alias("record_pos"), *fields)
 
 
 def assign_row_id(elements: DataFrame, *key_cols: str) -> DataFrame:
@@ -102,18 +121,6 @@ def feed_file_report(responses: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(responses: DataFrame) -> DataFrame:
-    """Files whose body is not a JSON array, with the reason."""
-    report = feed_file_report(responses)
-    return where_once(report, F.col("status") == "rejected").select(
-        "file_name",
-        "extracted_at",
-        F.coalesce(
-            F.concat(F.lit("service error: "), F.col("message")), F.lit("body is not a JSON array")
-        ).alias("reason"),
-    )
-
-
 def project_fields(records: DataFrame, text_col: str) -> DataFrame:
     """Add the 18 kept feed fields as text columns parsed from ``text_col``.
 
@@ -123,7 +130,7 @@ def project_fields(records: DataFrame, text_col: str) -> DataFrame:
     """
     return (
         records.withColumn("_f", feed_fields(F.col(text_col)))
-        .select("*", *[F.col(f"_f.{c}").alias(c) for c in FEED_FIELDS])
+        .select("*", *[read_field(F.col(f"_f.{c}")).alias(c) for c in FEED_FIELDS])
         .withColumn("skill_list", feed_skills(F.col(text_col)))
         .drop("_f")
     )
@@ -188,11 +195,29 @@ def raw_skill_rows(shaped: DataFrame, load: Column) -> DataFrame:
     )
 
 
+def shape_bodies(responses: DataFrame) -> DataFrame:
+    """``read_bodies`` with the kept fields and a row id, so postings and rejected files come from one pass."""
+    return assign_row_id(project_fields(read_bodies(responses), "record"), "file_name", "record_pos")
+
+
 def shape_responses(responses: DataFrame) -> DataFrame:
     """Posting objects of array bodies with fields and a row id per element."""
-    el = response_elements(responses)
-    el = where_once(el, is_json_object(F.col("record")))
-    return assign_row_id(project_fields(el, "record"), "file_name", "record_pos")
+    return shaped_objects(shape_bodies(responses))
+
+
+def shaped_objects(shaped: DataFrame) -> DataFrame:
+    """The posting objects among shaped bodies."""
+    return shaped.filter(F.col("record").isNotNull())
+
+
+def rejected_files(responses: DataFrame) -> DataFrame:
+    """Files whose body is not a JSON array, with the reason."""
+    return rejected_bodies(read_bodies(responses))
+
+
+def rejected_bodies(read: DataFrame) -> DataFrame:
+    """``rejected_files`` of bodies that have been read, or shaped, already."""
+    return read.filter(F.col("reason").isNotNull()).select("file_name", "extracted_at", "reason")
 
 
 def response_postings(shaped: DataFrame) -> DataFrame:
@@ -240,9 +265,9 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
 
 def posting_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are one JSON object, with their cleaned text as ``_text``."""
+    """Lines that are one JSON object, with their cleaned text, decimals held, as ``_text``."""
     clean = lines.withColumn("_text", delete_lone_surrogates(F.col("line")))
-    return where_once(clean, is_json_object(F.col("_text")))
+    return where_once(clean, is_json_object(F.col("_text"))).withColumn("_text", hold_decimals(F.col("_text")))
 
 
 def shape_lines(lines: DataFrame) -> DataFrame:

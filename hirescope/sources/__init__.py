@@ -5,9 +5,9 @@ from hirescope.sources.tables import (
     read_landed_responses,
     read_raw_postings,
     read_raw_skills,
-    read_response_files,
     read_search_profiles,
     read_table,
+    read_text_files,
     spread,
 )
 
@@ -16,8 +16,8 @@ __all__ = [
     "read_landed_responses",
     "read_raw_postings",
     "read_raw_skills",
-    "read_response_files",
     "read_search_profiles",
     "read_table",
+    "read_text_files",
     "spread",
 ]

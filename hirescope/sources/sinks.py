@@ -2,9 +2,11 @@
 
 The raw history is two Parquet tables partitioned by ``_load_id``. A load is
 written with dynamic partition overwrite, so writing the same load again
-replaces only that load's partition and never duplicates rows. Skill rows
-are written before posting rows: if a load stops half-way, its stray skill
-rows have no parent and no staged posting can pick them up.
+replaces only that load's partition and never duplicates rows. Files that
+arrive later for a stored load come in another run, which has a partition of
+its own inside the load's. Skill rows are written before posting rows: if a
+load stops half-way, its stray skill rows have no parent and no staged posting
+can pick them up.
 """
 
 from __future__ import annotations
@@ -12,34 +14,41 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirescope.schemas import RAW_POSTINGS_SCHEMA, RAW_SKILLS_SCHEMA
 
+#: Partition column of the run that wrote a load's rows.
+RUN = "_run"
+
 
 def raw_paths(root: str) -> tuple[str, str]:
     return os.path.join(root, "raw_postings"), os.path.join(root, "raw_skills")
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def write_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Overwrite only the partitions present in ``df``; others stay.
 
     Rows are brought together by partition first, in tasks of the advisory
     size, so a partition gets a few whole files and not one from every task.
     """
     (
-        df.hint("rebalance", partition_col)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*partition_cols)
         .parquet(path)
     )
 
 
-def append_raw(postings: DataFrame, skills: DataFrame, root: str) -> None:
-    """Append one or more loads to the raw history (skills first, then postings)."""
+def append_raw(postings: DataFrame, skills: DataFrame, root: str, run: int = 0) -> None:
+    """Append one or more loads to the raw history (skills first, then postings).
+
+    Rows that the same run stored for these loads are replaced, those of other runs stay.
+    """
     postings_path, skills_path = raw_paths(root)
-    write_partitions(skills, skills_path, "_load_id")
-    write_partitions(postings, postings_path, "_load_id")
+    write_partitions(skills.withColumn(RUN, F.lit(run)), skills_path, "_load_id", RUN)
+    write_partitions(postings.withColumn(RUN, F.lit(run)), postings_path, "_load_id", RUN)
 
 
 def _read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:

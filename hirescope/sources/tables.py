@@ -8,6 +8,7 @@ otherwise be inferred as a number and lose its leading zero.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirescope import schemas
@@ -58,14 +59,20 @@ def read_search_profiles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "search_profiles", schemas.SEARCH_PROFILES_SCHEMA)
 
 
-def read_response_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed response files (one JSON document per file) as ``(file_name, body)``.
+def read_text_files(spark: SparkSession, folder: str, ending: str, whole: bool, names_only: bool = False) -> DataFrame:
+    """The text files below ``folder`` whose name has the ending: ``file_name, path, value``.
 
-    Each file is one value: a whole JSON array cannot be split, so this suits
-    many small responses; bulk exports belong in JSON Lines.
+    ``file_name`` is the path below the folder. A row is a line, or a ``whole``
+    file: a JSON array cannot be split, so that suits many small responses, and
+    bulk exports belong in JSON Lines. With ``names_only`` no file is opened.
     """
-    files = spark.read.text(path, wholetext=True)
-    return files.selectExpr("_metadata.file_path AS file_name", "value AS body")
+    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", f"*{ending}")
+    files = reader.format("binaryFile").load(folder) if names_only else reader.text(folder, wholetext=whole)
+    top = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getRawPath().rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    below = F.substring(path, F.instr(path, top) + len(top), F.length(path))
+    name = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    return files.select(name.alias("file_name"), path.alias("path"), *([] if names_only else ["value"]))
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

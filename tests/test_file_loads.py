@@ -3,9 +3,11 @@
 import json
 from pathlib import Path
 
+import pytest
 from helpers import as_set, utc
 
-from hirescope.plans.ingest import load_response_files
+from hirescope.plans import ingest
+from hirescope.plans.landing import REQUESTS, load_landing_folder, load_response_files
 from hirescope.sources import sinks
 from hirescope.streaming import backfill
 
@@ -48,3 +50,58 @@ def test_json_lines_files_are_streamed_once(spark, scratch):
         postings = sinks.read_history(spark, history)[0]
         assert postings.count() == expected == postings.select("_row_id").distinct().count()
     assert as_set(spark.read.parquet(f"{history}/quarantine"), "reason", "line") == {("empty", ""), ("malformed", "not json")}
+
+
+def test_a_folder_of_both_formats_is_loaded_once(spark, scratch):
+    landing, history = Path(scratch) / "landing", f"{scratch}/history"
+    requests = spark.createDataFrame(
+        [("r/a b+1%.json", utc(2025, 6, 2), "Engineer", "Bonn"), ("late.json", utc(2025, 6, 2), "Engineer", "Bonn")], REQUESTS
+    )
+
+    def load(day):
+        record = load_landing_folder(spark, str(landing), history, utc(2025, 6, day), requests)
+        return {(r.format, r.file_name): (r.status, r.posting_rows, r.skill_rows) for r in record.collect()}
+
+    def stored():
+        postings, skills = sinks.read_history(spark, history)
+        return sorted((r.id or "", r._load_id[:5], r.job_search_title) for r in postings.collect()), skills.count()
+
+    (landing / "r").mkdir(parents=True)
+    _write(landing, "r/a b+1%.json", [{"id": "1", "ai_key_skills": ["SQL", None]}, {"id": "1"}, "x", '{"id":"no"}', None])
+    _write(landing, "e.json", "[]")
+    _write(landing, "x.jsonl", '{"id":"2","ai_key_skills":["SQL"]}\r\n\n[]\n{"id":"2"}\n{"id":')
+    _write(landing, "blank.jsonl", "\n")
+    _write(landing, "unfinished.jsonl", "")
+    first = {
+        ("json", "r/a b+1%.json"): ("loaded", 2, 2),
+        ("json", "e.json"): ("loaded", 0, 0),
+        ("jsonl", "x.jsonl"): ("loaded", 2, 1),
+        ("jsonl", "blank.jsonl"): ("loaded", 0, 0),
+    }
+    assert load(3) == first
+    rows = [("1", "17488", "Engineer")] * 2 + [("2", "files", None)] * 2
+    assert stored() == (rows, 3)
+    assert load(4) == first and stored() == (rows, 3)  # nothing is new
+
+    # A file that joins a stored load adds to it; what was moved away stays.
+    (landing / "x.jsonl").unlink()
+    _write(landing, "late.json", [{"id": "3"}])
+    _write(landing, "bad.json", {"message": "quota"})
+    assert load(5) == first | {("json", "late.json"): ("loaded", 1, 0), ("json", "bad.json"): ("rejected", 0, 0)}
+    assert stored() == (rows + [("3", "17488", "Engineer")], 3)
+    postings, _ = sinks.read_history(spark, history)
+    assert postings.filter("id IN ('1', '3')").select("_load_id", "extraction_timestamp").distinct().count() == 1
+    assert as_set(spark.read.parquet(f"{history}/quarantine"), "reason", "line") == {("empty", ""), ("malformed", "[]"), ("malformed", '{"id":')}
+    _write(landing, "unfinished.jsonl", '{"id":"4"}')
+    assert load(6)[("jsonl", "unfinished.jsonl")] == ("loaded", 1, 0)
+
+
+def test_a_failed_run_is_mended_by_the_next(spark, scratch, monkeypatch):
+    landing, history = Path(scratch) / "landing", f"{scratch}/history"
+    _write(landing, "a.json", [{"id": "1"}])
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "store_rejected", lambda *args: 1 / 0)  # stops after the rows, before the record
+        with pytest.raises(ZeroDivisionError):
+            load_landing_folder(spark, str(landing), history, utc(2025, 6, 2))
+    assert load_landing_folder(spark, str(landing), history, utc(2025, 6, 2)).count() == 1
+    assert sinks.read_history(spark, history)[0].count() == 1

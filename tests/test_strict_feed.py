@@ -1,6 +1,7 @@
 """Feed text at the edges of what the loader accepts. All rows are made up for the tests."""
 
 import datetime as dt
+import json
 
 from helpers import as_set, responses, utc
 
@@ -25,9 +26,9 @@ def test_white_space_after_bodies_and_lines(spark):
 
 
 def test_times_without_seconds_take_an_offset(spark):
-    texts = ["2025-01-01T10:00Z", "2025-01-01 10:00+02:00", "2025-01-01Z", "2025-01-01-01:00", "2025-01-01T10:00", "2025-02-30Z"]
+    texts = ["2025-01-01T10:00Z", "2025-01-01 10:00+02:00", "2025-01-01Z", "2025-01-01-01:00", "2025-01-01T10:00", "2025-02-30Z", "2025-01-01\n", "2025-01-01Z\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(F.date_format(parse_timestamp("t"), "dd HH:mm"))
-    assert [r[0] for r in df.collect()] == ["01 10:00", "01 08:00", "01 00:00", "01 01:00", "01 10:00", None]
+    assert [r[0] for r in df.collect()] == ["01 10:00", "01 08:00", "01 00:00", "01 01:00", "01 10:00", None, None, None]
 
 
 def test_malformed_lists_give_nothing(spark):
@@ -73,3 +74,17 @@ def test_numbers_keep_their_text(spark):
     assert [(r.id, r.title, r.source) for r in found.collect()] == expected
     found = feed.line_fields(_lines(spark, [("f", i, x) for i, x in enumerate(objects)])).orderBy("line_no")
     assert [(r.id, r.title, r.source) for r in found.collect()] == expected
+
+
+def test_numbers_inside_lists_and_objects_stay_numbers(spark):
+    text = '[{"id":"1","locations_raw":[{"id":1.50,"at":{"id":2e3}}],"ai_key_skills":["SQL",{"id":0.10}],"seniority":"[{\\"id\\":1.5}]"}]'
+    row = feed.scan_feed(responses(spark, [("f", utc(2025, 6, 2), text)])).first()
+    assert json.loads(row.locations_raw) == [{"id": 1.5, "at": {"id": 2000}}] and row.seniority == '[{"id":1.5}]'
+    shaped = feed.shape_responses(responses(spark, [("f", utc(2025, 6, 2), text)])).first()
+    assert shaped.skill_list == ["SQL", '{"id":0.10}']
+
+
+def test_texts_that_hold_an_object_are_no_postings(spark, scratch):
+    files = responses(spark, [("f", utc(2025, 6, 2), ['{"id":"9"}', {"id": "1"}, None, 5, [{"id": "8"}]])])
+    assert [r.id for r in feed.scan_feed(files).orderBy("record_pos").collect()] == [None, "1", None, None, None]
+    assert [r.id for r in ingest_responses(files, scratch).postings.collect()] == ["1"]
