@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.functions.casts import month_start, parse_timestamp
+from hirescope.functions.casts import month_start, parse_timestamp, parse_typed, week_start
 from hirescope.operators.staging import first_per_key, latest_per_id
+from hirescope.schemas import STAGED_POSTING_FIELDS
 
 # Feed columns compared between consecutive versions of a posting.
 VERSIONED_FIELDS = [
@@ -277,3 +278,68 @@ def company_repost_rate(raw_postings: DataFrame) -> DataFrame:
         F.count_if("reposted").alias("reposted_postings"),
         (F.count_if("reposted") / F.count(F.lit(1))).alias("repost_rate"),
     )
+
+
+# What a posting says about itself; the company's own figures change without it.
+POSTING_CONTENT = [
+    (name, raw, kind)
+    for name, raw, kind in STAGED_POSTING_FIELDS
+    if name not in ("job_id", "_row_id", "company_size", "company_industry", "company_url", "company_followers")
+]
+
+
+def posting_history(raw_postings: DataFrame) -> DataFrame:
+    """One row per period in which a posting's content stayed the same, with its start and end.
+
+    Versions of an id follow each other by fetch time. A period starts at the
+    first one and wherever a typed field differs from the version before, so a
+    value that returns starts a new period. It ends where the next one starts,
+    and the last is open. All steps use one shuffle and one order of the rows.
+    """
+    content = [name for name, _, _ in POSTING_CONTENT]
+    versions = (
+        raw_postings.filter(F.col("id").isNotNull())
+        .dropDuplicates(["id", "_row_id"])
+        .select("id", "_row_id", "extraction_timestamp", *[parse_typed(raw, kind).alias(name) for name, raw, kind in POSTING_CONTENT])
+    )
+    per_id = Window.partitionBy("id")
+    order = per_id.orderBy("extraction_timestamp", "_row_id")
+    same = F.lag(F.struct(*content)).over(order).eqNullSafe(F.struct(*content))
+    place = F.row_number().over(order)
+    starts = (
+        versions.withColumns({"_place": place, "_same": same, "_all": F.count(F.lit(1)).over(per_id)})
+        .filter((F.col("_place") == 1) | ~F.col("_same"))
+        .withColumn("_next", F.coalesce(F.lead("_place").over(order), F.col("_all") + 1))
+        .withColumn("valid_to", F.lead("extraction_timestamp").over(order))
+    )
+    return starts.select(
+        "id",
+        "_row_id",
+        F.col("extraction_timestamp").alias("valid_from"),
+        "valid_to",
+        (F.col("_next") - F.col("_place")).alias("versions"),
+        *content,
+    )
+
+
+def open_postings_by_week(raw_postings: DataFrame) -> DataFrame:
+    """Postings listed in each calendar week, with how many appear and how many are seen last.
+
+    A posting is open from the week of its first fetch to that of its last. Only
+    these two weeks are counted; running sums along the calendar give the stock.
+    """
+    week = week_start("extraction_timestamp")
+    weeks = raw_postings.agg(F.min(week).alias("a"), F.max(week).alias("b")).filter("a IS NOT NULL")
+    calendar = weeks.select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    spans = raw_postings.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min(week).alias("a"), F.max(week).alias("b"))
+    end = lambda c, came: F.struct(F.col(c).alias("week_start"), F.lit(came).alias("came"), F.lit(1 - came).alias("went"))
+    ends = spans.select(F.inline(F.array(end("a", 1), end("b", 0))))
+    counts = ends.groupBy("week_start").agg(F.sum("came").alias("first_seen"), F.sum("went").alias("last_seen"))
+    # One row a week, so one task orders them all.
+    so_far = Window.orderBy("week_start")
+    return (
+        calendar.join(counts, "week_start", "left")
+        .fillna(0, ["first_seen", "last_seen"])
+        .withColumn("open_postings", F.sum(F.col("first_seen") - F.col("last_seen")).over(so_far) + F.col("last_seen"))
+        .select("week_start", "open_postings", "first_seen", "last_seen")
+    )

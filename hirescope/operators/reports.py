@@ -269,3 +269,47 @@ def repost_candidates(postings: DataFrame, max_days: int = 7, bucket_hours: int
     return linked.withColumn("gap_hours", gap).filter(F.col("gap_hours") <= max_days * 24.0).select(
         "_row_id", "next_row_id", "job_id", "next_job_id", "gap_hours"
     )
+
+
+def company_location_spread(postings: DataFrame) -> DataFrame:
+    """Each company's job cities and the share of its postings in the busiest one.
+
+    Postings are first counted per company and city, so a company with very many
+    is spread over its cities.
+    """
+    named = postings.filter(F.col("company_name").isNotNull())
+    cities = named.groupBy("company_name", "job_location").agg(F.count(F.lit(1)).alias("n"))
+    busiest = F.min(F.when(F.col("job_location").isNotNull(), F.struct((-F.col("n")).alias("n"), "job_location")))
+    found = cities.groupBy("company_name").agg(
+        F.sum("n").alias("postings"), F.count("job_location").alias("cities"), busiest.alias("top")
+    )
+    return found.select(
+        "company_name",
+        "postings",
+        "cities",
+        F.col("top.job_location").alias("top_city"),
+        (-F.col("top.n") / F.col("postings")).alias("top_city_share"),
+    )
+
+
+def company_directory(postings: DataFrame, identities: DataFrame) -> DataFrame:
+    """One current entry per real company: its names, latest known details and span of postings.
+
+    ``identities`` maps ``company_name`` to ``component``. Postings are reduced to
+    one row per name before names are joined, so a large company is no hot key.
+    """
+    details = ["company_industry", "company_url", "company_size", "company_followers"]
+    latest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("date_posted", "_row_id", F.col(c).alias("value"))))
+    names = postings.filter(F.col("company_name").isNotNull()).groupBy("company_name").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.min("date_posted").alias("first_posted"),
+        F.max("date_posted").alias("latest_posted"),
+        *[latest(c).alias(c) for c in details],
+    )
+    return names.join(identities.select("company_name", "component"), "company_name").groupBy("component").agg(
+        F.sort_array(F.collect_set("company_name")).alias("names"),
+        F.sum("postings").alias("postings"),
+        *[F.max(c)["value"].alias(c) for c in details],
+        F.min("first_posted").alias("first_posted"),
+        F.max("latest_posted").alias("latest_posted"),
+    )

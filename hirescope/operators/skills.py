@@ -10,11 +10,14 @@ shuffle and reaches the second as one partial count per partition.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.casts import month_start
 from hirescope.operators.marts import add_previous_change
+from hirescope.session import checkpointed
 
 
 def _skill_rows(joined: DataFrame) -> DataFrame:
@@ -120,3 +123,27 @@ def skill_variant_groups(joined: DataFrame) -> DataFrame:
             F.count_distinct("_row_id").alias("postings"),
         )
     )
+
+
+def tech_stacks(joined: DataFrame, share: int = 100, smallest: int = 3) -> DataFrame:
+    """Sets of skills that at least one in ``share`` postings ask for together, largest sets included.
+
+    Frequent sets are grown from a tree of each group of postings (FP-growth),
+    so no posting's subsets are ever listed. Postings count by their distinct
+    non-NULL skills; those without any are left out of the total.
+    """
+    sets = joined.filter(F.col("skill").isNotNull()).groupBy("_row_id").agg(F.collect_set("skill").alias("items"))
+    sets = sets.select("items").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = sets.count()
+        least = max(1, -(-total // share))
+        # Half a posting less, so that rounding the share can't ask for one more.
+        model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(1, total))).fit(sets)
+        found = checkpointed(model.freqItemsets.filter(F.size("items") >= smallest))
+    finally:
+        sets.unpersist()
+    return found.select(
+        F.sort_array("items").alias("skills"),
+        F.col("freq").alias("postings"),
+        (F.col("freq") / F.lit(max(1, total))).alias("share"),
+    )

@@ -28,7 +28,7 @@ from hirescope.operators import (
     skills,
     staging,
 )
-from hirescope.plans import ingest, refresh
+from hirescope.plans import changes, compaction, ingest, refresh
 from hirescope.plans.relations import Relations
 from hirescope.schemas import FEED_FIELDS, RAW_POSTING_COLUMNS, STAGED_POSTING_COLUMNS
 from hirescope.session import checkpointed, prepare_session, run_folder
@@ -344,6 +344,11 @@ def skill_cooccurrence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.weighted_rank(edges).select(F.col("node").alias("skill"), "rank")
 
 
+def tech_stacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more skills that one percent of postings ask for together."""
+    return skills.tech_stacks(_rel(spark, tables_dir).joined_skills)
+
+
 # --- approximate and sampled ------------------------------------------------------
 
 
@@ -468,6 +473,36 @@ def split_child_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return child
 
 
+# --- the history over time --------------------------------------------------------------
+
+
+def posting_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every posting's periods of unchanged content, to see what it said at any time."""
+    return history.posting_history(_raw(spark, tables_dir))
+
+
+def open_postings_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stock of open postings week by week."""
+    return history.open_postings_by_week(_raw(spark, tables_dir))
+
+
+def weekly_mart_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Industries, months and skills whose figures the latest week's loads moved."""
+    r = _rel(spark, tables_dir)
+    return changes.weekly_mart_changes(r.raw_postings, r.raw_skills)
+
+
+def company_location_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local and national hirers: cities per company and the share of the busiest."""
+    return reports.company_location_spread(_rel(spark, tables_dir).postings)
+
+
+def company_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current entry per real company, whatever names and profiles it has used."""
+    postings = checkpointed(_rel(spark, tables_dir).postings)
+    return reports.company_directory(postings, graph.company_identity_components(postings))
+
+
 # --- storage and pipelines -------------------------------------------------------------
 
 
@@ -484,6 +519,13 @@ def append_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.load_counts(postings, skill_rows)
 
 
+def compact_raw_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite both raw tables without copies; the rows that each load now has."""
+    r = _rel(spark, tables_dir)
+    root = run_folder(spark, "compacted")
+    return compaction.rows_by_load(*compaction.compact_history(r.raw_postings, r.raw_skills, root))
+
+
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expose staged and intermediate relations to SQL; each view's row count, by SQL."""
     views = _rel(spark, tables_dir).views()
