@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from hirescope.llm.text import read_documents, small_batches
+from hirescope.llm.text import BLANKS, read_documents, small_batches
 from hirescope.llm.tokens import BETWEEN_BLANKS, run_hashes, token_hashes
 
 #: Edits (characters put in, left out or changed) between lines that count as the same.
@@ -194,8 +194,8 @@ def _distinct_lines(docs: DataFrame, shortest: int) -> DataFrame:
     )
 
 
-def lines_near_by_words(distinct: DataFrame) -> DataFrame:
-    """``line_id`` of each line of which an earlier one differs in few words for its length.
+def lines_near_by_words(distinct: DataFrame, most: int) -> DataFrame:
+    """``line_id`` of each line of which an earlier one differs in few words for its length, or in ``most`` characters.
 
     Lines that share a fingerprint are first compared with the earliest of them,
     which settles most copies of one line; only the others are compared with all.
@@ -210,7 +210,8 @@ def lines_near_by_words(distinct: DataFrame) -> DataFrame:
     def close(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in batches:
             pairs = [(line_words(a), line_words(b)) for a, b in zip(left, right)]
-            yield pd.Series([word_edits(a, b) <= word_edits_allowed(min(len(a), len(b))) for a, b in pairs], dtype=bool)
+            few = (word_edits(a, b) <= word_edits_allowed(min(len(a), len(b))) for a, b in pairs)
+            yield pd.Series([x or within_edits(a, b, most) for x, a, b in zip(few, left, right)], dtype=bool)
 
     def compared(pairs: DataFrame) -> DataFrame:
         one = distinct.select(F.col("line_id").alias("earlier"), F.col("line").alias("line_a"))
@@ -238,12 +239,15 @@ def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
     """``line_id`` of each distinct line that is close to, but not equal to, an earlier one."""
     small_batches(docs)
     distinct = _distinct_lines(docs, shortest)
+    # From so many words on, a line may differ in as many words as characters, and is compared by words.
+    by_words = WORDS_AN_EDIT * most - WORDS_AN_EDIT // 2 + most
+    short = distinct.filter(F.size(F.split("line", BLANKS)) <= by_words)
 
     @pandas_udf("long")
     def parities(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield from map(character_parities, batches)
 
-    sized = distinct.select("line_id", "line", F.length("line").alias("n"), parities("line").alias("odd"))
+    sized = short.select("line_id", "line", F.length("line").alias("n"), parities("line").alias("odd"))
     segments = sized.select("line_id", "odd", F.explode(segment_keys(F.col("line"), F.col("n"), most)).alias("key"))
     probes = sized.select("line_id", "odd", F.explode(probe_keys(F.col("line"), F.col("n"), most)).alias("key"))
     a, b = segments.alias("a"), probes.alias("b")
@@ -259,11 +263,11 @@ def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
         for left, right in batches:
             yield pd.Series([within_edits(a, b, most) for a, b in zip(left, right)], dtype=bool)
 
-    one = distinct.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"), F.col("place").alias("place_a"))
-    two = distinct.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"), F.col("place").alias("place_b"))
+    one = short.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"), F.col("place").alias("place_a"))
+    two = short.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"), F.col("place").alias("place_b"))
     found = pairs.join(one, "a").join(two, "b").filter(close("line_a", "line_b"))
     later = F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b"))
-    return found.select(later.alias("line_id")).unionByName(lines_near_by_words(distinct)).distinct()
+    return found.select(later.alias("line_id")).unionByName(lines_near_by_words(distinct, most)).distinct()
 
 
 def repeated_lines(docs: DataFrame, most: int = MAX_EDITS, shortest: int = MIN_CHARACTERS) -> DataFrame:
@@ -292,16 +296,14 @@ def remove_repeated_lines(docs: DataFrame, most: int = MAX_EDITS, shortest: int
     A document that loses all its lines keeps an empty text, a NULL text stays
     NULL, and rows that share an id each lose the same lines.
     """
-    removed = repeated_lines(docs, most, shortest).select(F.col("doc_id").alias("_id"), F.col("removed").alias("_gone"))
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
-    text = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
-    return (
-        docs.join(removed, F.col("doc_id") == F.col("_id"), "left")
-        .withColumn("_lines", F.when(F.col("_gone").isNotNull(), lines))
-        .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text))
-        .select(*docs.columns)
-    )
+    removed = repeated_lines(docs, most, shortest).withColumnRenamed("doc_id", "id")
+    # Whole rows in one column, so that no name of theirs can clash.
+    found = docs.select(F.struct(*docs.columns).alias("doc")).join(removed, F.col("doc.doc_id") == F.col("id"), "left")
+    found = found.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("doc.text", "\n")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
+    text = F.array_join(F.transform(kept, lambda i: F.get(F.col("lines"), i)), "\n")
+    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(text)
+    return found.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

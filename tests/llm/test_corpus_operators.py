@@ -239,6 +239,15 @@ def test_lines_with_replaced_words(spark):
     assert {r.doc_id for r in found.collect()} == expected and 30 < len(expected) < 90
 
 
+def test_a_blank_put_into_a_long_line(spark):
+    line = words(random.Random(8), 40)
+    rows = [(1, line, "a", 1), (2, line.replace("w", " w", 9).replace("  ", " ").strip(), "b", 2), (3, line[:100] + " " + line[100:], "c", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, id int")
+    kept = line_dedup.remove_repeated_lines(docs)
+    assert kept.columns == docs.columns
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[0], (2, "", "b", 2), (3, "", "c", 3)]
+
+
 def test_short_lines_repeat_only_if_equal(spark):
     rows = [(1, "Menu\n\nHome"), (2, "Menu\n\nHomes"), (3, " \nHome\n ")]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
