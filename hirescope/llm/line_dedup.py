@@ -12,16 +12,18 @@ of that length also share the least hash of the shorter runs inside it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from hirescope.llm.text import BLANKS, read_documents, small_batches
 from hirescope.llm.tokens import BETWEEN_BLANKS, run_hashes, token_hashes
+from hirescope.session import run_folder
 
 #: Edits (characters put in, left out or changed) between lines that count as the same.
 MAX_EDITS = 1
@@ -113,7 +115,7 @@ def character_parities(lines: pd.Series) -> pd.Series:
     return pd.Series(np.bitwise_xor.reduceat(bits, starts).view(np.int64))
 
 
-def word_edits_allowed(n: int) -> int:
+def word_edits_allowed(n: int | np.ndarray) -> int | np.ndarray:
     """Words that may be put in, left out or changed if the shorter line has ``n``."""
     return (n + WORDS_AN_EDIT // 2) // WORDS_AN_EDIT
 
@@ -122,6 +124,15 @@ def line_words(line: str) -> list[bytes]:
     return _UNSPACED.sub(r" \1 ", line).encode("utf-8", "surrogatepass").split()
 
 
+def few_words_differ(a: list, b: list) -> bool:
+    """Whether the lines differ in no more words than the shorter one allows."""
+    most = word_edits_allowed(min(len(a), len(b)))
+    # Words that one line has and the other lacks are edits wherever they stand; most pairs end here.
+    if abs(len(a) - len(b)) > most or (Counter(a) - Counter(b)).total() > most:
+        return False
+    return word_edits(a, b) <= most
+
+
 def word_edits(a: list, b: list) -> int:
     """Edit distance of two lists; the bits of a number hold one column of the table."""
     while a and b and a[-1] == b[-1]:
@@ -144,16 +155,21 @@ def word_edits(a: list, b: list) -> int:
     return distance
 
 
-def word_fingerprints(lines: list[str]) -> list[np.ndarray]:
-    """For each line, hashes of which two lines share one if few enough of their words differ.
+def word_fingerprints(lines: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For each line its number of words, their parities, and hashes of which two lines share one if few words differ.
 
     With ``t`` of ``n`` words changed, one of the ``t + 1`` runs between them has
     at least ``(n - t) / (t + 1)`` words. Every stretch of that length gives the
-    least hash of the shorter runs inside it.
+    least hash of the shorter runs inside it. The parities say for each of 64
+    classes of words whether the line has an odd number of them, as bits; a
+    changed word changes two of them at most.
     """
     counts = np.array([len(line_words(x)) for x in lines], int)
     hashes = token_hashes("\n".join(_UNSPACED.sub(r" \1 ", x) for x in lines), BETWEEN_BLANKS)
     own = np.repeat(np.arange(len(lines)), counts)
+    # With a 0 for each line, as the sums below need at least one entry.
+    classes = np.insert(np.uint64(1) << (hashes >> np.uint64(58)), np.cumsum(counts) - counts, 0)
+    odd = np.bitwise_xor.reduceat(classes, np.cumsum(counts + 1) - counts - 1) if lines else classes
     found: list[list] = [[] for _ in lines]
     for low, high in zip(BANDS, [*BANDS[1:], None]):
         # The unchanged run is shortest where one more edit has just been allowed.
@@ -172,7 +188,7 @@ def word_fingerprints(lines: list[str]) -> list[np.ndarray]:
         starts = np.searchsorted(line, np.arange(len(lines) + 1))
         for i in np.flatnonzero(inside):
             found[i].append(least[starts[i] : starts[i + 1]])
-    return [np.unique(np.concatenate(x)) if x else np.zeros(0, np.int64) for x in found]
+    return counts, odd.view(np.int64), [np.unique(np.concatenate(x)) if x else np.zeros(0, np.int64) for x in found]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -201,38 +217,50 @@ def lines_near_by_words(distinct: DataFrame, most: int) -> DataFrame:
     which settles most copies of one line; only the others are compared with all.
     """
 
-    @pandas_udf("array<long>")
-    def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @pandas_udf("edits int, odd long, keys array<long>")
+    def prints(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for lines in batches:
-            yield pd.Series(word_fingerprints(lines.tolist()), dtype=object)
+            counts, odd, keys = word_fingerprints(lines.tolist())
+            # A changed character may be a blank, which makes two words of one: three bits.
+            edits = np.maximum(2 * word_edits_allowed(counts), 3 * most)
+            yield pd.DataFrame({"edits": edits.astype("int32"), "odd": odd, "keys": pd.Series(keys, dtype=object)})
 
     @pandas_udf("boolean")
     def close(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in batches:
-            pairs = [(line_words(a), line_words(b)) for a, b in zip(left, right)]
-            few = (word_edits(a, b) <= word_edits_allowed(min(len(a), len(b))) for a, b in pairs)
+            few = (few_words_differ(line_words(a), line_words(b)) for a, b in zip(left, right))
             yield pd.Series([x or within_edits(a, b, most) for x, a, b in zip(few, left, right)], dtype=bool)
 
+    def alike(a: str, b: str) -> Column:
+        """Checked before texts are fetched: many lines share a run and differ elsewhere."""
+        apart = F.bit_count(F.col(f"{a}.odd").bitwiseXOR(F.col(f"{b}.odd")))
+        return (F.col(f"{a}.place") < F.col(f"{b}.place")) & (apart <= F.least(f"{a}.edits", f"{b}.edits"))
+
     def compared(pairs: DataFrame) -> DataFrame:
+        # By line_id, under which the distinct lines lie already.
         one = distinct.select(F.col("line_id").alias("earlier"), F.col("line").alias("line_a"))
         two = distinct.select("line_id", F.col("line").alias("line_b"))
         found = pairs.distinct().join(one, "earlier").join(two, "line_id").filter(close("line_a", "line_b"))
         return found.select("line_id").distinct()
 
     # From half as many words as allow an edit on, a line has that many characters at least.
-    long = distinct.filter(F.length("line") >= BANDS[0])
-    keys = long.select("line_id", "place", F.explode(prints("line")).alias("key")).repartition("key")
-    first = keys.groupBy("key").agg(F.min(F.struct("place", "line_id")).alias("first"), F.count("*").alias("n"))
-    shared = keys.join(first.filter("n > 1"), "key")
-    # By place, so that every read of the keys has the same columns and they are shuffled once.
-    settled = compared(shared.filter("first.place < place").select(F.col("first.line_id").alias("earlier"), "line_id"))
-    crowded = shared.filter("n > 2 AND first.place IS NOT NULL").select("key", "line_id", "place")
-    # Not an anti join: that would be moved below the shuffle of the keys, which then runs again.
-    done = settled.withColumn("done", F.lit(True))
-    open_lines = crowded.join(done, "line_id", "left").filter("done IS NULL")
-    a, b = crowded.alias("a"), open_lines.alias("b")
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.place") < F.col("b.place")))
-    return settled.unionByName(compared(pairs.select(F.col("a.line_id").alias("earlier"), F.col("b.line_id"))))
+    long = distinct.filter(F.length("line") >= BANDS[0]).select("line_id", "place", prints("line").alias("print"))
+    row = F.struct("place", "line_id", "edits", "odd")
+    keys = long.select("line_id", "place", "print.edits", "print.odd", F.explode_outer("print.keys").alias("key"))
+    same = Window.partitionBy("key")
+    shared = keys.select("key", row.alias("b"), F.min(row).over(same).alias("a"), F.count("*").over(same).alias("n"))
+    # Stored, as several steps read the few rows that share a key.
+    folder = run_folder(distinct.sparkSession, "shared-lines")
+    shared.filter("key IS NOT NULL AND n > 1").write.parquet(f"{folder}/rows")
+    shared = distinct.sparkSession.read.parquet(f"{folder}/rows")
+
+    pair = [F.col("a.line_id").alias("earlier"), F.col("b.line_id")]
+    settled = compared(shared.filter(alike("a", "b")).select(pair))
+    crowded = shared.filter("n > 2").select("key", "b")
+    open_lines = crowded.join(settled, F.col("b.line_id") == F.col("line_id"), "left_anti")
+    earlier = crowded.select(F.col("key").alias("other"), F.col("b").alias("a"))
+    pairs = earlier.join(open_lines, (F.col("key") == F.col("other")) & alike("a", "b")).select(pair)
+    return settled.unionByName(compared(pairs))
 
 
 def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
