@@ -48,8 +48,8 @@ def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
 def summed(vectors: DataFrame, column: str, part: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: str) -> np.ndarray:
     """The sum over all rows of a matrix that ``part`` makes of vectors and weights.
 
-    Each task adds up its batches and gives one matrix; Spark sums these entry
-    by entry. The size of the result depends on the dimensions alone.
+    Each task adds up its batches and gives one matrix; these are summed row by
+    row. The size of the result depends on the dimensions alone.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,11 +61,13 @@ def summed(vectors: DataFrame, column: str, part: Callable[[np.ndarray, np.ndarr
         if total is not None:
             yield pa.RecordBatch.from_pydict({"i": pa.array(range(len(total)), pa.int32()), "row": list(total)})
 
-    rows = vectors.select(column, "weight").mapInArrow(partial, f"i int, row array<{kind}>")
-    sums = rows.select("i", F.posexplode("row").alias("j", "value")).groupBy("i", "j").agg(F.sum("value")).toPandas()
-    result = np.zeros((sums["i"].max() + 1, sums["j"].max() + 1), "int64" if kind == "long" else "float64")
-    result[sums["i"], sums["j"]] = sums.iloc[:, 2]
-    return result
+    def total_row(parts: pa.Table) -> pa.Table:
+        rows = _matrix(parts.combine_chunks().to_batches()[0], "row")
+        return pa.table({"i": parts["i"][:1], "row": [rows.sum(axis=0)]})
+
+    schema = f"i int, row array<{kind}>"
+    parts = vectors.select(column, "weight").mapInArrow(partial, schema)
+    return np.array([row.row for row in sorted(parts.groupBy("i").applyInArrow(total_row, schema).collect())])
 
 
 def whiten(embeddings: DataFrame, vector: str, most: int = COMPONENTS, weights: str = "copies") -> DataFrame:
