@@ -11,16 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirescope.llm.text import lower_ascii, read_documents
+from hirescope.llm.text import UPPER, read_documents
 from hirescope.session import checkpointed
 
 LONGEST = 5
 #: Fewest occurrences of a phrase, and phrases listed per language.
 MIN_COUNT, TOP = 100, 2000
 #: Words on both sides of one of these are no phrase.
-MARKS = r"[.,;:!?\x0A-\x0D]"
-#: Counters that pairs of words share by hash; it bounds what is broadcast, whatever the corpus.
-COUNTERS = 1 << 22
+MARKS = ".,;:!?\n\x0b\x0c\r"
+#: Counters that pairs of words share by hash.
+COUNTERS = 1 << 40
+#: Most frequent pairs that are broadcast, about 100 MB. With more, all windows are counted whole.
+MOST_PAIRS = 1 << 22
 
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 
@@ -31,9 +33,11 @@ def _counter(*columns: str) -> Column:
 
 def windows(docs: DataFrame, text: str, group: str) -> DataFrame:
     """``group, w1 .. w5``: a row for each word with the four after it, ``''`` where the piece ends."""
-    piece = F.explode(F.split(lower_ascii(F.col(text)), MARKS))
+    # Letters, marks and blanks are evened out in one pass, as texts are split fastest at a single character.
+    even = F.translate(text, UPPER + MARKS + "\t", UPPER.lower() + "\n" * len(MARKS) + " ")
+    piece = F.explode(F.split(even, "\n"))
     pieces = docs.select(F.coalesce(group, F.lit("und")).alias("group"), piece.alias("piece"))
-    found = pieces.select("group", F.array_remove(F.split("piece", r"[\x20\x09]+"), "").alias("words"))
+    found = pieces.select("group", F.array_remove(F.split("piece", " "), "").alias("words"))
     after = [F.coalesce(F.get("words", F.col("at") + k), F.lit("")).alias(w) for k, w in enumerate(WORDS[1:], 1)]
     return found.select("group", "words", F.posexplode("words").alias("at", "w1")).select("group", "w1", *after)
 
@@ -42,11 +46,14 @@ def _cut_at_rare_pairs(rows: DataFrame, least: int) -> DataFrame:
     """``rows`` padded from the first pair of neighbours on that occurs less than ``least`` times.
 
     No phrase across such a pair can be frequent, and most windows have one, so
-    far fewer different windows are left to count. Pairs share counters, which
-    can only make a rare pair look frequent.
+    far fewer different windows are left to count. The phrases found are the same
+    without this step: pairs that share a counter can only look more frequent,
+    and where too many are frequent to be broadcast, the rows stay as they are.
     """
     pairs = rows.filter("w2 != ''").groupBy(_counter("group", "w1", "w2").alias("pair")).count()
     frequent = checkpointed(pairs.filter(F.col("count") >= least).select("pair"))
+    if frequent.count() > MOST_PAIRS:
+        return rows
     for k in range(1, LONGEST):
         seen = F.broadcast(frequent.select(F.col("pair").alias(f"pair{k}")))
         rows = rows.join(seen, _counter("group", *WORDS[k - 1 : k + 1]) == F.col(f"pair{k}"), "left")

@@ -50,9 +50,11 @@ def rows():
     return rows + [("en", "one two\tthree  four five six")] * 12
 
 
-@pytest.mark.parametrize("least, top, counters", [(5, 40, 1 << 22), (5, 2000, 8), (1, 10000, 1 << 22)])
-def test_equals_a_plain_count(spark, rows, monkeypatch, least, top, counters):
-    monkeypatch.setattr(phrases, "COUNTERS", counters)  # with few counters, rare pairs pass for frequent ones
+@pytest.mark.parametrize("least, top, counters, pairs", [(5, 40, 1 << 40, 100), (5, 2000, 8, 100), (1, 10000, 1 << 40, 0)])
+def test_equals_a_plain_count(spark, rows, monkeypatch, least, top, counters, pairs):
+    # With few counters, rare pairs pass for frequent ones; with too many frequent pairs, windows stay whole.
+    monkeypatch.setattr(phrases, "COUNTERS", counters)
+    monkeypatch.setattr(phrases, "MOST_PAIRS", pairs)
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "lang string, text string, w1 int, phrase string")
     found = phrases.collocations(docs.repartition(3), "text", "lang", least, top)
     assert sorted(tuple(r) for r in found.collect()) == plain(rows, least, top)
