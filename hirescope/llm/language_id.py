@@ -78,7 +78,8 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability."""
         words = _WORD.findall((text or "").lower())
-        if not words or not self.languages:
+        # Signs such as ½ can stand in words, but alone they are no text.
+        if not self.languages or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0
         known = [row for w in words if (row := self.words.get(w)) is not None]
         total = self.votes[known].sum(axis=0, dtype=float)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -32,18 +32,22 @@ DIMENSIONS, BITS = 3, 10
 BUCKETS = 4096
 
 
+END_OF_TEXT = "<|endoftext|>"
 #: How the byte-level vocabulary splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
 def tokenizer(ranks_file: str):
-    """The byte-level BPE of a file with a base64 token and its rank on each line."""
+    """The byte-level BPE of a file with a base64 token and its rank on each line.
+
+    The marker of a text's end has the id after the last rank.
+    """
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
@@ -91,7 +95,8 @@ def tokenize(docs: DataFrame, ranks_file: str) -> DataFrame:
 
     @pandas_udf("ids binary, curve long")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encode_text = tokenizer(ranks_file).encode_to_numpy
+        # A marker in a text is one token, as other users of the vocabulary read it.
+        encode_text = partial(tokenizer(ranks_file).encode_to_numpy, allowed_special="all")
         for texts in batches:
             ids = [np.append(encode_text(text or ""), END).astype("<u4") for text in texts]
             yield pd.DataFrame({"ids": [x.tobytes() for x in ids], "curve": curve_keys(ids)})

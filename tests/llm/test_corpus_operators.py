@@ -38,7 +38,7 @@ def texts():
     rows = {i: words(rng, rng.randrange(5, 120)) for i in range(60)}
     rows |= {60 + i: f"{words(rng, 15)}\n{passage}\n{words(rng, 15)}" for i in range(6)}
     rows |= {70: rows[3], 71: rows[3], 72: "a " * 70 + "b " * 30, 73: None, 74: "", 75: " \n\t ", 76: words(rng, 30000)}
-    rows |= {77: rows[5] + " more", 78: "\U0001f600 é\u00a0x\n\n漢 字", 79: "Ä" * 5000}
+    rows |= {77: rows[5] + " more", 78: "\U0001f600 é\u00a0x\n\n漢 字<|endoftext|> a", 79: "Ä" * 5000}
     return rows
 
 
@@ -92,7 +92,7 @@ def test_language_on_held_out_documents(spark, data_dir):
 def test_unseen_words_back_off_and_odd_texts_are_undetermined(spark, docs, empty):
     model = language_id.LanguageModel([("de", "schiffe schule schnee"), ("fr", "eau beau bateau")])
     assert model.predict("schaufel")[0] == "de" and model.predict("gateau")[0] == "fr"
-    assert [model.predict(t) for t in (None, "", "12 !?")] == [("und", 0.0)] * 3
+    assert [model.predict(t) for t in (None, "", "12 !?", "½ ²")] == [("und", 0.0)] * 4
     assert language_id.LanguageModel([]).predict("word") == ("und", 0.0)
     kept = language_id.keep_identified(docs)
     assert kept.columns == docs.columns
@@ -117,9 +117,7 @@ def test_quality_of_odd_texts(spark, docs, empty):
 
 @pytest.fixture(scope="module")
 def reference_tokenizer():
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_packed_pieces_rebuild_every_document(docs, texts, empty, reference_tokenizer):
@@ -142,7 +140,7 @@ def test_ids_equal_those_of_the_same_vocabulary_in_another_library(reference_tok
     rng = random.Random(1)
     texts = ["".join(rng.choice(" \n\t\u00a0 a'sllB1.,_é½²漢%-") for _ in range(rng.randrange(30))) for _ in range(5000)]
     for text in [*texts, "x<|endoftext|> y", "a" * 3000, "\u3000 \U0001f600\u200d"]:
-        assert ranks.encode_to_numpy(text).tolist() == reference_tokenizer.encode(text, add_special_tokens=False).ids
+        assert ranks.encode_to_numpy(text, allowed_special="all").tolist() == reference_tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_hilbert_curve_visits_neighbours():
