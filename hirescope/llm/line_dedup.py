@@ -1,28 +1,31 @@
 """Line deduplication with a segment-partition edit join.
 
-Two lines within t edits of each other share one of the t + 1 segments that
-one of them is cut into, at nearly the same place. So lines meet under their
-segments and lengths, and only those pairs have their edit distance computed.
-
-In longer lines whole words may differ, more of them the longer the line is.
-So few changes leave a long run of words as it was, and lines that share a run
-of that length also share the least hash of the shorter runs inside it.
+A line within t edits of another keeps one of the t + 1 segments that the
+shorter of the two is cut into, at nearly the same place. So lines meet under
+their segments, cut alike for lines of similar length, and only lines that
+meet have their edit distance computed. Lines of few words are cut by
+characters; in longer ones whole words may differ, so they are cut by words.
+
+The keys of a line grow with the square of t. Very long lines meet under the
+least hashes of their runs of words instead: few changes leave a long stretch
+as it was, and lines that share it also share the least hash inside it.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from hirescope.llm.text import BLANKS, read_documents, small_batches
-from hirescope.llm.tokens import BETWEEN_BLANKS, run_hashes, token_hashes
+from hirescope.llm.text import read_documents, small_batches
+from hirescope.llm.tokens import BETWEEN_BLANKS, mixed, run_hashes, running_sums, span_hashes, token_hashes
 from hirescope.session import run_folder
 
 #: Edits (characters put in, left out or changed) between lines that count as the same.
@@ -31,8 +34,8 @@ MAX_EDITS = 1
 MIN_CHARACTERS = 20
 #: One word in so many may differ as well (rounded, so from half as many words on).
 WORDS_AN_EDIT = 20
-#: Lines are compared by words in bands that start at these numbers of words.
-BANDS = (10, 20, 50, 100)
+#: Lines of similar length are cut into segments of one size; bands start at these numbers of words.
+BANDS = (10, 14, 20, 30, 40, 50, 70, 90)
 
 #: Characters of scripts that put no blanks between words; each counts as a word.
 _UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff])")
@@ -70,51 +73,6 @@ def within_edits(a: str, b: str, most: int) -> bool:
     return bool(rows[-1] >> (len(a) - len(b) + most) & 1)
 
 
-def _segment(length: Column, k: int, most: int) -> tuple[Column, Column]:
-    """Start and size of segment ``k`` of a line of ``length``; the last ones take the remainder."""
-    parts = most + 1
-    size, longer = F.floor(length / parts), F.lit(k - parts) + length % parts
-    return size * k + F.greatest(longer, F.lit(0)), size + (longer >= 0).cast("int")
-
-
-def _key(line: Column, length: Column, k: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(F.lit(k), length, F.substring(line, (start + 1).cast("int"), size.cast("int")))
-
-
-def segment_keys(line: Column, n: Column, most: int) -> Column:
-    """One key per segment of a line of ``n`` characters."""
-    return F.array(*(_key(line, n, k, *_segment(n, k, most)) for k in range(most + 1)))
-
-
-def probe_keys(line: Column, n: Column, most: int) -> Column:
-    """Keys of the substrings where a line as long or shorter may have its segments.
-
-    If ``k`` edits lie left of a segment, at most ``most - k`` lie right of it,
-    which bounds how far the segment can have moved.
-    """
-    keys = []
-    for less in range(most + 1):
-        for k in range(most + 1):
-            start, size = _segment(n - less, k, most)
-            for shift in range(max(-k, less - (most - k)), min(k, less + most - k) + 1):
-                inside = (start + shift >= 0) & (start + shift + size <= n)
-                keys.append(F.when(inside, _key(line, n - less, k, start + shift, size)))
-    return F.array_compact(F.array(*keys))
-
-
-def character_parities(lines: pd.Series) -> pd.Series:
-    """For each of 64 classes of characters, whether a line has an odd number of them, as bits.
-
-    An edit changes two of these bits at most.
-    """
-    if not len(lines):
-        return pd.Series([], dtype="int64")
-    codes = np.frombuffer("\n".join(["", *lines]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    bits = np.uint64(1) << (codes * np.uint32(0x9E3779B1) >> np.uint32(26)).astype(np.uint64)
-    starts = np.cumsum([0, *(lines.str.len() + 1)])[:-1]
-    return pd.Series(np.bitwise_xor.reduceat(bits, starts).view(np.int64))
-
-
 def word_edits_allowed(n: int | np.ndarray) -> int | np.ndarray:
     """Words that may be put in, left out or changed if the shorter line has ``n``."""
     return (n + WORDS_AN_EDIT // 2) // WORDS_AN_EDIT
@@ -127,6 +85,8 @@ def line_words(line: str) -> list[bytes]:
 def few_words_differ(a: list, b: list) -> bool:
     """Whether the lines differ in no more words than the shorter one allows."""
     most = word_edits_allowed(min(len(a), len(b)))
+    if not most:
+        return False
     # Words that one line has and the other lacks are edits wherever they stand; most pairs end here.
     if abs(len(a) - len(b)) > most or (Counter(a) - Counter(b)).total() > most:
         return False
@@ -155,40 +115,89 @@ def word_edits(a: list, b: list) -> int:
     return distance
 
 
-def word_fingerprints(lines: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """For each line its number of words, their parities, and hashes of which two lines share one if few words differ.
+def odd_classes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each of 64 classes of hashes, whether a line has an odd number of them, as bits.
 
-    With ``t`` of ``n`` words changed, one of the ``t + 1`` runs between them has
-    at least ``(n - t) / (t + 1)`` words. Every stretch of that length gives the
-    least hash of the shorter runs inside it. The parities say for each of 64
-    classes of words whether the line has an odd number of them, as bits; a
-    changed word changes two of them at most.
+    A changed word or character changes two of these bits at most.
     """
-    counts = np.array([len(line_words(x)) for x in lines], int)
-    hashes = token_hashes("\n".join(_UNSPACED.sub(r" \1 ", x) for x in lines), BETWEEN_BLANKS)
-    own = np.repeat(np.arange(len(lines)), counts)
-    # With a 0 for each line, as the sums below need at least one entry.
-    classes = np.insert(np.uint64(1) << (hashes >> np.uint64(58)), np.cumsum(counts) - counts, 0)
-    odd = np.bitwise_xor.reduceat(classes, np.cumsum(counts + 1) - counts - 1) if lines else classes
-    found: list[list] = [[] for _ in lines]
-    for low, high in zip(BANDS, [*BANDS[1:], None]):
-        # The unchanged run is shortest where one more edit has just been allowed.
-        sizes = range(low, min(high or low + 2 * WORDS_AN_EDIT, low + 2 * WORDS_AN_EDIT))
-        stretch = min(-((t := word_edits_allowed(n)) - n) // (t + 1) for n in sizes)
-        inside = counts >= low
-        if high:
-            inside &= counts < high + word_edits_allowed(high - 1)
-        words, line = hashes[inside[own]], own[inside[own]]
-        if len(words) < stretch:
-            continue
-        run = stretch // 2 + (2 if stretch < 10 else 0)
-        least = np.lib.stride_tricks.sliding_window_view(run_hashes(words, run), stretch - run + 1).min(axis=1)
-        whole = line[: len(least)] == line[stretch - 1 :]
-        line, least = line[: len(least)][whole], least[whole]
-        starts = np.searchsorted(line, np.arange(len(lines) + 1))
-        for i in np.flatnonzero(inside):
-            found[i].append(least[starts[i] : starts[i + 1]])
-    return counts, odd.view(np.int64), [np.unique(np.concatenate(x)) if x else np.zeros(0, np.int64) for x in found]
+    sums = np.bitwise_xor.accumulate(np.insert(np.uint64(1) << (hashes >> np.uint64(58)), 0, 0))
+    return (sums[ends] ^ sums[starts]).view(np.int64)
+
+
+def segment_keys(
+    hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, bands: Iterable[tuple[int, int, int]]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Line numbers and keys, of which two lines share one if few of their elements differ.
+
+    ``hashes`` holds the elements of all lines; ``bands`` the shortest length,
+    the length that is too long, and the edits allowed. With t edits, one of t + 1
+    segments is unchanged and has as many edits before it as segments, so it has
+    moved by no more. Counted from the end of the line the same holds for the
+    segments after it; the nearer end is used.
+    """
+    sums = running_sums(hashes)
+    for low, high, most in bands:
+        lines = np.flatnonzero((ends - starts >= low) & (ends - starts < high + most))
+        size = low // (most + 1)
+        for k in range(most + 1 if len(lines) else 0):
+            after = most - k
+            first = starts[lines] + k * size if k <= after else ends[lines] - (after + 1) * size
+            for shift in range(-min(k, after), min(k, after) + 1):
+                yield lines, span_hashes(sums, first + shift, size, low << 8 | k)
+
+
+def stretch_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, low: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for lines of ``low`` words or more: least hashes of the runs in each stretch.
+
+    With t of n words changed, one of the t + 1 stretches between them has at
+    least (n - t) / (t + 1) words; it is shortest where one more edit has just
+    been allowed.
+    """
+    stretch = min(-((t := word_edits_allowed(n)) - n) // (t + 1) for n in range(low, low + 2 * WORDS_AN_EDIT))
+    lines = np.flatnonzero(ends - starts >= low)
+    if not len(lines):
+        return lines, np.zeros(0, np.int64)
+    run = stretch // 2
+    least = np.lib.stride_tricks.sliding_window_view(run_hashes(hashes, run), stretch - run + 1).min(axis=1)
+    sizes = (ends - starts)[lines] - stretch + 1
+    own = np.repeat(lines, sizes)
+    least = least[np.arange(len(own)) + np.repeat(starts[lines] - np.cumsum(sizes) + sizes, sizes)]
+    new = np.insert((own[1:] != own[:-1]) | (least[1:] != least[:-1]), 0, True)
+    return own[new], least[new]
+
+
+def line_keys(lines: list[str], most: int, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Line numbers, keys, parities and the bits in which these may differ, one entry per key."""
+    text = _UNSPACED.sub(r" \1 ", "\n".join(["", *lines, ""])).encode("utf-8", "surrogatepass")
+    codes = np.frombuffer(text, np.uint8)
+    blank = (codes == 32) | (codes >= 9) & (codes <= 13)
+    edges = np.searchsorted(np.flatnonzero(~blank[1:] & blank[:-1]), np.flatnonzero(codes == 10))
+    starts, ends = edges[:-1], edges[1:]
+    hashes = token_hashes(text.decode("utf-8", "surrogatepass"), BETWEEN_BLANKS)
+    bands = [(low, high, int(word_edits_allowed(low))) for low, high in zip(BANDS, BANDS[1:])]
+    found = [*segment_keys(hashes, starts, ends, bands), stretch_keys(hashes, starts, ends, BANDS[-1])]
+    own, keys = (np.concatenate(x) for x in zip(*found))
+    odd = odd_classes(hashes, starts, ends)[own]
+    # A changed character may be a blank, which makes two words of one: three bits.
+    bits = np.maximum(2 * word_edits_allowed(ends - starts), 3 * most)[own]
+
+    # From so many words on, a line may differ in as many words as characters.
+    by_words = WORDS_AN_EDIT * most - WORDS_AN_EDIT // 2 + most
+    few = np.flatnonzero(ends - starts <= by_words)
+    short = [lines[i] for i in few]
+    sizes = np.array([len(x) for x in short], int)
+    characters = mixed(np.frombuffer("".join(short).encode("utf-32-le", "surrogatepass"), np.uint32) + np.uint64(1))
+    starts, ends = np.cumsum(sizes) - sizes, np.cumsum(sizes)
+    lows = [shortest]
+    while lows[-1] <= sizes.max(initial=0):
+        lows.append(lows[-1] * 5 // 4 + 1)
+    found = [*segment_keys(characters, starts, ends, [(a, b, most) for a, b in zip(lows, lows[1:])])]
+    if found:
+        at, more = (np.concatenate(x) for x in zip(*found))
+        own, keys = np.concatenate([own, few[at]]), np.concatenate([keys, ~more])
+        odd = np.concatenate([odd, odd_classes(characters, starts, ends)[at]])
+        bits = np.concatenate([bits, np.full(len(at), 2 * most)])
+    return own, keys, odd, bits
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -199,31 +208,33 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(docs: DataFrame, shortest: int) -> DataFrame:
-    """``line_id, line, place``: each line of ``shortest`` characters or more, where it first stands."""
+    """``line_id, line, place, copies``: each line of ``shortest`` characters or more, where it first stands."""
     return (
         _lines(docs)
         .filter(F.length("line") >= shortest)
         .groupBy("line_id")
-        .agg(F.min("line").alias("line"), F.min("place").alias("place"))
+        .agg(F.min("line").alias("line"), F.min("place").alias("place"), F.count("*").alias("copies"))
         # Uses every column, so that all reads below share one shuffle of the lines.
-        .filter("place IS NOT NULL AND line IS NOT NULL")
+        .filter("place IS NOT NULL AND line IS NOT NULL AND copies > 0")
     )
 
 
-def lines_near_by_words(distinct: DataFrame, most: int) -> DataFrame:
-    """``line_id`` of each line of which an earlier one differs in few words for its length, or in ``most`` characters.
+def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
+    """``line_id`` of each distinct line that is close to, but not equal to, an earlier one.
 
-    Lines that share a fingerprint are first compared with the earliest of them,
-    which settles most copies of one line; only the others are compared with all.
+    Lines that share a key are first compared with the one among them that has
+    most copies, the earliest if several have. That settles most changed copies
+    of a line, however many there are; only the others are compared with all.
     """
+    small_batches(docs)
+    distinct = _distinct_lines(docs, shortest)
 
-    @pandas_udf("edits int, odd long, keys array<long>")
-    def prints(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for lines in batches:
-            counts, odd, keys = word_fingerprints(lines.tolist())
-            # A changed character may be a blank, which makes two words of one: three bits.
-            edits = np.maximum(2 * word_edits_allowed(counts), 3 * most)
-            yield pd.DataFrame({"edits": edits.astype("int32"), "odd": odd, "keys": pd.Series(keys, dtype=object)})
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, keys, odd, bits = line_keys(batch.column("line").to_pylist(), most, shortest)
+            rows = batch.select(["copies", "place", "line_id"]).take(pa.array(own))
+            new = [pa.array(keys), pa.array(odd), pa.array(bits.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([*rows.columns, *new], ["copies", "place", "line_id", "key", "odd", "bits"])
 
     @pandas_udf("boolean")
     def close(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -232,9 +243,9 @@ def lines_near_by_words(distinct: DataFrame, most: int) -> DataFrame:
             yield pd.Series([x or within_edits(a, b, most) for x, a, b in zip(few, left, right)], dtype=bool)
 
     def alike(a: str, b: str) -> Column:
-        """Checked before texts are fetched: many lines share a run and differ elsewhere."""
+        """Checked before texts are fetched: many lines share a segment and differ elsewhere."""
         apart = F.bit_count(F.col(f"{a}.odd").bitwiseXOR(F.col(f"{b}.odd")))
-        return (F.col(f"{a}.place") < F.col(f"{b}.place")) & (apart <= F.least(f"{a}.edits", f"{b}.edits"))
+        return (F.col(f"{a}.place") < F.col(f"{b}.place")) & (apart <= F.least(f"{a}.bits", f"{b}.bits"))
 
     def compared(pairs: DataFrame) -> DataFrame:
         # By line_id, under which the distinct lines lie already.
@@ -243,59 +254,31 @@ def lines_near_by_words(distinct: DataFrame, most: int) -> DataFrame:
         found = pairs.distinct().join(one, "earlier").join(two, "line_id").filter(close("line_a", "line_b"))
         return found.select("line_id").distinct()
 
-    # From half as many words as allow an edit on, a line has that many characters at least.
-    long = distinct.filter(F.length("line") >= BANDS[0]).select("line_id", "place", prints("line").alias("print"))
-    row = F.struct("place", "line_id", "edits", "odd")
-    keys = long.select("line_id", "place", "print.edits", "print.odd", F.explode_outer("print.keys").alias("key"))
+    place = distinct.schema["place"].dataType.simpleString()
+    keys = distinct.select("copies", "place", "line_id", "line").mapInArrow(
+        keyed, f"copies long, place {place}, line_id long, key long, odd long, bits int"
+    )
+    row = F.struct(F.negative("copies").alias("rank"), "place", "line_id", "odd", "bits")
     same = Window.partitionBy("key")
-    shared = keys.select("key", row.alias("b"), F.min(row).over(same).alias("a"), F.count("*").over(same).alias("n"))
+    shared = keys.select(
+        "key",
+        row.alias("b"),
+        F.min(row).over(same).alias("a"),
+        F.min("place").over(same).alias("first"),
+        F.count("*").over(same).alias("n"),
+    )
     # Stored, as several steps read the few rows that share a key.
     folder = run_folder(distinct.sparkSession, "shared-lines")
-    shared.filter("key IS NOT NULL AND n > 1").write.parquet(f"{folder}/rows")
+    shared.filter("n > 1").write.parquet(f"{folder}/rows")
     shared = distinct.sparkSession.read.parquet(f"{folder}/rows")
-
     pair = [F.col("a.line_id").alias("earlier"), F.col("b.line_id")]
-    settled = compared(shared.filter(alike("a", "b")).select(pair))
-    crowded = shared.filter("n > 2").select("key", "b")
+    compared(shared.filter(alike("a", "b")).select(pair)).write.parquet(f"{folder}/settled")
+    settled = distinct.sparkSession.read.parquet(f"{folder}/settled")
+    crowded = shared.filter("n > 2 OR a.place > first").select("key", "b")
     open_lines = crowded.join(settled, F.col("b.line_id") == F.col("line_id"), "left_anti")
     earlier = crowded.select(F.col("key").alias("other"), F.col("b").alias("a"))
     pairs = earlier.join(open_lines, (F.col("key") == F.col("other")) & alike("a", "b")).select(pair)
-    return settled.unionByName(compared(pairs))
-
-
-def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
-    """``line_id`` of each distinct line that is close to, but not equal to, an earlier one."""
-    small_batches(docs)
-    distinct = _distinct_lines(docs, shortest)
-    # From so many words on, a line may differ in as many words as characters, and is compared by words.
-    by_words = WORDS_AN_EDIT * most - WORDS_AN_EDIT // 2 + most
-    short = distinct.filter(F.size(F.split("line", BLANKS)) <= by_words)
-
-    @pandas_udf("long")
-    def parities(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        yield from map(character_parities, batches)
-
-    sized = short.select("line_id", "line", F.length("line").alias("n"), parities("line").alias("odd"))
-    segments = sized.select("line_id", "odd", F.explode(segment_keys(F.col("line"), F.col("n"), most)).alias("key"))
-    probes = sized.select("line_id", "odd", F.explode(probe_keys(F.col("line"), F.col("n"), most)).alias("key"))
-    a, b = segments.alias("a"), probes.alias("b")
-    # Checked inside the join: many lines may share a segment and differ elsewhere.
-    alike = F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd"))) <= 2 * most
-    meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id")) & alike
-    pairs = a.join(b, meet).select(
-        F.least("a.line_id", "b.line_id").alias("a"), F.greatest("a.line_id", "b.line_id").alias("b")
-    ).distinct()
-
-    @pandas_udf("boolean")
-    def close(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for left, right in batches:
-            yield pd.Series([within_edits(a, b, most) for a, b in zip(left, right)], dtype=bool)
-
-    one = short.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"), F.col("place").alias("place_a"))
-    two = short.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"), F.col("place").alias("place_b"))
-    found = pairs.join(one, "a").join(two, "b").filter(close("line_a", "line_b"))
-    later = F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b"))
-    return found.select(later.alias("line_id")).unionByName(lines_near_by_words(distinct, most)).distinct()
+    return settled.unionByName(compared(pairs)).distinct()
 
 
 def repeated_lines(docs: DataFrame, most: int = MAX_EDITS, shortest: int = MIN_CHARACTERS) -> DataFrame:

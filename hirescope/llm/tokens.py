@@ -57,3 +57,16 @@ def run_hashes(words: np.ndarray, run: int) -> np.ndarray:
     for i in range(run):
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
     return mixed(hashes).view(np.int64)
+
+
+def running_sums(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`span_hashes` needs to hash any span of ``hashes`` in one step."""
+    n = len(hashes) + 1
+    up, down = (_UP, _DOWN) if n <= len(_UP) else (_powers(_BASE, n), _powers(_UNBASE, n))
+    return np.insert(np.cumsum(up[: n - 1] * hashes, dtype=np.uint64), 0, 0), down
+
+
+def span_hashes(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """Hashes of the spans of ``size`` elements at ``starts``; equal spans and seeds give equal hashes."""
+    total, down = sums
+    return mixed((total[starts + size] - total[starts]) * down[starts] + np.uint64(seed)).view(np.int64)
