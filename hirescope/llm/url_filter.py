@@ -7,8 +7,6 @@ Both are personalised PageRank over one table of host edges.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,9 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-#: Share of its rank that a host passes on, and the error left when the rounds end.
+#: Under these domains anyone can register a name, so hosts there have no common owner.
+PUBLIC_SUFFIXES = r"(ac|co|com|edu|gov|net|or|org)\.[a-z]{2}"
+#: Share of its rank that a host passes on, and the relative change at which ranks have settled.
 DAMPING, TOLERANCE = 0.5, 1e-3
 #: Hosts with a larger share of distrust in what they received are blocked.
 MAX_DISTRUST = 0.5
@@ -52,17 +52,19 @@ def _fitting(host: Column, path: Column, rules: tuple, value) -> Column:
     return out
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
+def host_edges(pages: DataFrame, suffixes: str = PUBLIC_SUFFIXES) -> DataFrame:
     """Distinct edges ``(src, dst)`` between hosts.
 
     A page's host points to each host its HTML links to, and a host and the
-    domain right above it point to each other, as one owner runs both.
+    domain right above it point to each other, as one owner runs both; domains
+    that match the pattern ``suffixes`` have no single owner and get no such edges.
     """
     host = F.col("host")
     links = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("dst"))
     links = links.select(host.alias("src"), lower_ascii(F.col("dst")).alias("dst"))
     above = F.regexp_extract(host, r"^[^.]+\.(.+\..+)$", 1)
     family = pages.select("host").distinct().select(host.alias("src"), above.alias("dst"))
+    family = family.filter(~F.col("dst").rlike(f"^({suffixes})$"))
     both = family.unionByName(family.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return links.unionByName(both).filter("src != dst AND src != '' AND dst != ''").distinct()
 
@@ -71,9 +73,8 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float, tolerance:
     """Personalised PageRank of trust along the edges and of distrust against them.
 
     ``seeds`` holds ``(host, kind, weight)`` with kind ``trust`` or
-    ``distrust``. A round passes on the share ``damping``, so what is missing
-    after k rounds is below ``damping ** k``; the rounds follow from the
-    tolerance. Returns ``(host, kind, rank)``.
+    ``distrust``. Rounds go on until no new host is reached and no rank changes
+    by more than the share ``tolerance``. Returns ``(host, kind, rank)``.
     """
     ways = edges.select(F.lit("trust").alias("kind"), "src", "dst").unionByName(
         edges.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -85,14 +86,22 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float, tolerance:
         "host", "kind", (F.col("weight") * (1 - damping) / F.col("total")).alias("rank")
     )
     start = checkpointed(start)
-    ranks = start
-    for k in range(1, math.ceil(math.log(tolerance, damping)) + 1):
+    ranks, k, settled = start, 0, False
+    while not settled:
+        k += 1
         passed = ranks.join(ways, (ranks["host"] == ways["src"]) & (ranks["kind"] == ways["kind"])).select(
             F.col("dst").alias("host"), ranks["kind"], (F.col("rank") * F.col("part")).alias("rank")
         )
-        ranks = start.unionByName(passed).groupBy("host", "kind").agg(F.sum("rank").alias("rank"))
-        if k % 3 == 0:
-            ranks = ranks.checkpoint()
+        received = start.unionByName(passed).withColumn("before", F.lit(0.0))
+        if k % 3:
+            ranks = received.groupBy("host", "kind").agg(F.sum("rank").alias("rank"))
+            continue
+        before = ranks.select("host", "kind", F.lit(0.0).alias("rank"), F.col("rank").alias("before"))
+        both = received.unionByName(before).groupBy("host", "kind")
+        both = checkpointed(both.agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")))
+        settled = both.filter(F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("rank")).isEmpty()
+        # Ranks halve with each link; those too small for a double would divide by zero.
+        ranks = both.filter("rank > 0").select("host", "kind", "rank")
     return ranks
 
 

@@ -362,3 +362,35 @@ def test_repeats_against_brute_force(docs, texts, empty):
     found = {r.doc_id: tuple(r)[1:] for r in substring_dedup.remove_repeats(docs).collect()}
     assert found == expected
     assert substring_dedup.remove_repeats(empty).count() == 0
+
+
+def test_distrust_follows_long_chains_but_not_public_suffixes(spark):
+    chain = [f"h{i}.net" for i in range(15)]
+    rows = [(i, f"http://{a}/", f'<a href="http://{b}/">') for i, (a, b) in enumerate(zip(chain, [*chain[1:], "bad.co.uk"]))]
+    rows += [(20, "http://bad.co.uk/", None), (21, "http://good.co.uk/", ""), (22, "http://www.bad.co.uk/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, (("block", "bad.co.uk", "/"),)).collect()}
+    assert found == {i: "block" for i in [*range(15), 20, 22]} | {21: "allow"}
+
+
+def test_trust_and_distrust_against_plain_page_rank(spark):
+    rng = random.Random(4)
+    edges = sorted({(f"h{rng.randrange(20)}", f"h{rng.randrange(20)}") for _ in range(45)})
+    seeds = [("h1", "trust", 3), ("h2", "trust", 1), ("h3", "distrust", 2)]
+    found = url_filter.spread_trust(
+        spark.createDataFrame(edges, "src string, dst string"),
+        spark.createDataFrame(seeds, "host string, kind string, weight long"), 0.5, 1e-6,
+    )
+    expected = {}
+    for kind, ways in (("trust", edges), ("distrust", [(b, a) for a, b in edges])):
+        own = {h: w for h, k, w in seeds if k == kind}
+        start = {h: 0.5 * w / sum(own.values()) for h, w in own.items()}
+        ranks = dict(start)
+        for _ in range(60):
+            new = dict(start)
+            for a, b in ways:
+                if a in ranks:
+                    new[b] = new.get(b, 0) + 0.5 * ranks[a] / sum(x == a for x, _ in ways)
+            ranks = new
+        expected |= {(h, kind): pytest.approx(r, rel=1e-4) for h, r in ranks.items()}
+    assert {(r.host, r.kind): r["rank"] for r in found.collect()} == expected
