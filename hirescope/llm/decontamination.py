@@ -22,7 +22,7 @@ MASKS = ("11011011", "11101101", "10110111")
 WINDOW, AGREE = 13, 0.8
 #: Benchmark words searched for in one pass over the documents (their seeds are broadcast).
 PASS_WORDS = 200_000
-#: Items are cut into pieces of so many words; pieces overlap, so no window is lost.
+#: Items and documents are cut into pieces of so many words; pieces overlap, so no window is lost.
 PIECE = 256
 
 
@@ -51,6 +51,15 @@ def _seeded(df: DataFrame, t: str, masks: tuple[str, ...], at: str) -> DataFrame
     return spread.withColumn("seed", F.explode(_seeds(F.col(t), F.col(at), masks)))
 
 
+def _pieces(words: Column, window: int) -> Column:
+    """Structs of a piece and the number ``from`` of its first word; each window lies in one piece."""
+    step = PIECE - window + 1
+    return F.transform(
+        F.sequence(F.lit(0), F.floor(F.greatest(F.size(words) - 1, F.lit(0)) / step).cast("int")),
+        lambda k: F.struct((k * step).alias("from"), F.slice(words, k * step + 1, PIECE).alias("words")),
+    )
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -74,23 +83,15 @@ def find_leaks(
     span = len(masks[0])
     items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("item"))
     items = items.filter(F.size("item") >= span).withColumn("n", F.least(F.size("item"), F.lit(window)))
-    step = PIECE - window + 1
-    pieces = items.select(
-        "item_id",
-        "n",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.floor((F.size("item") - 1) / step).cast("int")),
-                lambda k: F.slice("item", k * step + 1, PIECE),
-            )
-        ).alias("piece"),
-    ).filter(F.size("piece") >= F.col("n"))
+    pieces = items.select("item_id", "n", F.explode(_pieces(F.col("item"), window)["words"]).alias("piece"))
+    pieces = pieces.filter(F.size("piece") >= F.col("n"))
     pieces = pieces.distinct().withColumn("piece_key", F.xxhash64("item_id", "piece"))
     passes = math.ceil((pieces.agg(F.sum(F.size("piece"))).first()[0] or 0) / pass_words)
 
-    texts = _seeded(
-        docs.select("doc_id", _word_hashes(F.col("text")).alias("t")), "t", masks, "at"
-    )
+    # Every seed's row carries the words around it: those of a piece, however long the document.
+    texts = docs.select("doc_id", _word_hashes(F.col("text")).alias("t")).filter(F.size("t") >= span)
+    texts = texts.select("doc_id", F.explode(_pieces(F.col("t"), window)).alias("part"))
+    texts = _seeded(texts.select("doc_id", "part.from", F.col("part.words").alias("t")), "t", masks, "at")
     found = None
     for k in range(max(1, passes)):
         part = pieces.filter(F.pmod("piece_key", F.lit(max(1, passes))) == k)
@@ -100,8 +101,8 @@ def find_leaks(
         rows = hits.select(
             "doc_id",
             "item_id",
-            (F.array_min("agreeing") + F.col("at") - F.col("item_at")).alias("first_word"),
-            (F.array_max("agreeing") + F.col("at") - F.col("item_at") + F.col("n") - 1).alias("last_word"),
+            (F.array_min("agreeing") + F.col("from") + F.col("at") - F.col("item_at")).alias("first_word"),
+            (F.array_max("agreeing") + F.col("from") + F.col("at") - F.col("item_at") + F.col("n") - 1).alias("last_word"),
         )
         found = rows if found is None else found.unionByName(rows)
     return found.groupBy("doc_id", "item_id").agg(

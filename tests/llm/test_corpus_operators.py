@@ -55,6 +55,14 @@ def empty(docs):
     return docs.limit(0)
 
 
+def test_leaks_in_a_very_long_document(spark):
+    """Each of its words is a hit; with the whole text beside each, these took gigabytes."""
+    item = words(random.Random(2), 300, 5000)
+    docs = spark.createDataFrame([(1, " ".join([item] * 50)), (2, "too short")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 0, 300 * 50 - 1)]
+
+
 def test_leaks_found_despite_replaced_words(spark):
     rng = random.Random(1)
     items = [(i, words(rng, n, 5000)) for i, n in enumerate([30, 14, 600, 5])] + [(9, None), (0, None)]
