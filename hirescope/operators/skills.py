@@ -1,11 +1,9 @@
 """Skill demand broken down by month, level, language, industry and search.
 
-All breakdowns start from the skill rows of latest posting versions
-(``join_skills``), drop NULL skills and count a skill once per posting by
-counting distinct ``_row_id``. Spark plans a distinct count as two
-aggregations: first on (keys, skill, _row_id), then on (keys, skill), so the
-hot skill (about a tenth of all rows) is spread by row id in the first
-shuffle and reaches the second as one partial count per partition.
+All breakdowns start from the skill rows of latest posting versions and count a
+skill once per posting. Demand by a posting's attribute takes rows without
+repeats (``distinct_skills`` before ``join_skills``), so it merely counts them:
+the hot skill (about a tenth of all rows) leaves each task as one partial count.
 """
 
 from __future__ import annotations
@@ -24,18 +22,14 @@ def _skill_rows(joined: DataFrame) -> DataFrame:
     return joined.filter(F.col("skill").isNotNull())
 
 
-def skill_demand_by(joined: DataFrame, key: Column | str) -> DataFrame:
-    """Distinct postings per (key, skill); a NULL key is a group."""
-    return (
-        _skill_rows(joined)
-        .groupBy(key, "skill")
-        .agg(F.count_distinct("_row_id").alias("postings"))
-    )
+def skill_demand_by(asked: DataFrame, key: Column | str) -> DataFrame:
+    """Postings per (key, skill), from rows that name a skill once per posting; a NULL key is a group."""
+    return asked.groupBy(key, "skill").agg(F.count(F.lit(1)).alias("postings"))
 
 
-def skill_demand_by_month(joined: DataFrame) -> DataFrame:
-    """Postings per UTC posting month and skill (``joined`` carries date_posted)."""
-    return skill_demand_by(joined, month_start("date_posted").alias("month_start"))
+def skill_demand_by_month(asked: DataFrame) -> DataFrame:
+    """Postings per UTC posting month and skill (``asked`` carries date_posted)."""
+    return skill_demand_by(asked, month_start("date_posted").alias("month_start"))
 
 
 def skill_monthly_trends(by_month: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from helpers import as_set, naive, raw_postings, raw_skills, responses, utc
-from hirescope.operators import marts, quality, reports, search, staging
+from hirescope.operators import marts, quality, reports, search, skills, staging
 from hirescope.operators.feed import feed_file_report, rejected_files
 from hirescope.plans.relations import Relations
 from hirescope.schemas import SEARCH_PROFILES_SCHEMA
@@ -134,3 +134,16 @@ def test_empty_history_gives_empty_marts_and_error_freshness(spark):
     r = Relations(raw_postings(spark, []), raw_skills(spark, []))
     assert r.skill_demand.count() == 0 and r.monthly_trends.count() == 0
     assert quality.check_freshness(r.raw_postings).first().status == "error"
+
+
+def test_a_skill_counts_once_per_posting_without_holding_all_rows(spark):
+    postings = raw_postings(spark, [_row("a", "1", "2025-01-02"), _row("b", "2", "2025-01-03"), _row("c", "3", None)])
+    named = [("a", "SQL"), ("a", "Go"), ("a", "SQL"), ("a", None), ("b", "SQL"), ("b", "sql"), ("c", "SQL"), ("gone", "Go")]
+    rows = [(parent, n, skill, "1") for n, (parent, skill) in enumerate(named)]
+    demand = skills.skill_demand_by_month(Relations(postings, raw_skills(spark, rows)).asked_skills)
+    month = dt.date(2025, 1, 1)
+    assert as_set(demand, "*") == {(month, "SQL", 2), (month, "Go", 1), (month, "sql", 1), (None, "SQL", 1)}
+    # No aggregation keeps a row for each posting and skill.
+    assert "_row_id" not in "".join(
+        line for line in demand._jdf.queryExecution().executedPlan().toString().split("\n") if "HashAggregate" in line
+    )
