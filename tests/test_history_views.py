@@ -119,3 +119,14 @@ def test_directory_takes_each_detail_from_the_latest_posting_that_has_it(spark):
     seen = {r.component: (r.names, r.postings, r.company_industry, r.company_url, r.company_size, r.company_followers,
                           r.first_posted and r.first_posted.day, r.latest_posted and r.latest_posted.day) for r in found}
     assert seen == {"ACME": (["ACME", "Acme"], 3, "New", "u", 5, 1, 1, 3), "Other": (["Other"], 1, None, None, None, None, None, None)}
+
+
+def test_copies_leave_in_the_shuffle_that_gathers_loads(spark):
+    rows = [(f"p{i % 40}", i % 4, None if i % 3 else "x", f"load{i % 2}") for i in range(240)]
+    skills = raw_skills(spark, rows).repartition(7)
+    for most in (5, 1000):
+        found = compaction.without_copies(skills, most)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, skills.distinct().collect()))
+    # One shuffle finds the copies and brings each load together.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1 and "HashAggregate(keys=[_parent_row_id" not in plan
