@@ -207,11 +207,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select(F.xxhash64("line").alias("line_id"), F.struct("doc_id", "line_no").alias("place"), "line")
 
 
-def _distinct_lines(docs: DataFrame, shortest: int) -> DataFrame:
-    """``line_id, line, place, copies``: each line of ``shortest`` characters or more, where it first stands."""
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """``line_id, line, place, copies``: each line that is not blank, where it first stands."""
     return (
         _lines(docs)
-        .filter(F.length("line") >= shortest)
         .groupBy("line_id")
         .agg(F.min("line").alias("line"), F.min("place").alias("place"), F.count("*").alias("copies"))
         # Uses every column, so that all reads below share one shuffle of the lines.
@@ -219,15 +218,37 @@ def _distinct_lines(docs: DataFrame, shortest: int) -> DataFrame:
     )
 
 
-def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
-    """``line_id`` of each distinct line that is close to, but not equal to, an earlier one.
+def meeting_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
+    """``line_id, line, place, copies`` of each distinct line that has copies or shares a key.
+
+    Most lines meet no other. So keys are first dealt out with nothing but the
+    line's id, and only lines that meet keep their text; it is NULL for those
+    that merely have copies. Stored, as several steps read these few lines.
+    """
+    small_batches(docs)
+    distinct = _distinct_lines(docs)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, keys, _, _ = line_keys(batch.column("line").to_pylist(), most, shortest)
+            yield pa.RecordBatch.from_arrays([batch.column("line_id").take(pa.array(own)), pa.array(keys)], ["id", "key"])
+
+    keys = distinct.filter(F.length("line") >= shortest).select("line_id", "line").mapInArrow(keyed, "id long, key long")
+    shared = keys.select("id", F.count("*").over(Window.partitionBy("key")).alias("n")).filter("n > 1")
+    found = distinct.join(shared.select("id").distinct(), F.col("line_id") == F.col("id"), "left")
+    text = F.when(F.col("id").isNotNull(), F.col("line")).alias("line")
+    folder = run_folder(docs.sparkSession, "meeting-lines")
+    found.filter("copies > 1 OR id IS NOT NULL").select("line_id", text, "place", "copies").write.parquet(f"{folder}/lines")
+    return docs.sparkSession.read.parquet(f"{folder}/lines")
+
+
+def near_lines(distinct: DataFrame, most: int, shortest: int) -> DataFrame:
+    """``line_id`` of each of the distinct lines that is close to an earlier one.
 
     Lines that share a key are first compared with the one among them that has
     most copies, the earliest if several have. That settles most changed copies
     of a line, however many there are; only the others are compared with all.
     """
-    small_batches(docs)
-    distinct = _distinct_lines(docs, shortest)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,7 +269,6 @@ def near_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
         return (F.col(f"{a}.place") < F.col(f"{b}.place")) & (apart <= F.least(f"{a}.bits", f"{b}.bits"))
 
     def compared(pairs: DataFrame) -> DataFrame:
-        # By line_id, under which the distinct lines lie already.
         one = distinct.select(F.col("line_id").alias("earlier"), F.col("line").alias("line_a"))
         two = distinct.select("line_id", F.col("line").alias("line_b"))
         found = pairs.distinct().join(one, "earlier").join(two, "line_id").filter(close("line_a", "line_b"))
@@ -291,9 +311,10 @@ def repeated_lines(docs: DataFrame, most: int = MAX_EDITS, shortest: int = MIN_C
     Documents that lose nothing are left out, and so are rows without an id.
     """
     lines = _lines(docs).select("line_id", "place")
-    first = lines.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    near = near_lines(docs, most, shortest).select("line_id", F.lit(None).cast(first.schema["first"].dataType).alias("first"))
-    rules = first.filter("n > 1").select("line_id", "first").unionByName(near)
+    known = meeting_lines(docs, most, shortest)
+    near = near_lines(known.filter("line IS NOT NULL"), most, shortest)
+    near = near.select("line_id", F.lit(None).cast(known.schema["place"].dataType).alias("first"))
+    rules = known.filter("copies > 1").select("line_id", F.col("place").alias("first")).unionByName(near)
     # Under a key of its own, so that both sides are shuffled for this join and adaptive
     # execution can split a line that very many documents have.
     rules = rules.select(F.bitwise_not("line_id").alias("key"), "first")

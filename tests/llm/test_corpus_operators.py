@@ -193,6 +193,14 @@ def edits(a, b):
     return row[-1]
 
 
+def test_lines_that_meet_no_other_are_left_out(spark):
+    rng = random.Random(9)
+    same, alone = words(rng, 30), [words(rng, 30) for _ in range(50)]
+    rows = [(1, same), (2, same + "s"), (3, "Menu"), (4, "Menu")] + [(10 + i, line) for i, line in enumerate(alone)]
+    met = line_dedup.meeting_lines(spark.createDataFrame(rows, "doc_id long, text string"), 1, 20)
+    assert {(r.line, r.copies) for r in met.collect()} == {(same, 1), (same + "s", 1), (None, 2)}
+
+
 def test_lines_against_brute_force(spark):
     rng = random.Random(5)
     base = ["".join(rng.choice("ab ") for _ in range(rng.randrange(5, 12))) for _ in range(25)]
