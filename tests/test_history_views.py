@@ -128,5 +128,5 @@ def test_copies_leave_in_the_shuffle_that_gathers_loads(spark):
         found = compaction.without_copies(skills, most)
         assert sorted(map(repr, found.collect())) == sorted(map(repr, skills.distinct().collect()))
     # One shuffle finds the copies and brings each load together.
-    plan = found._jdf.queryExecution().executedPlan().toString()
+    plan = compaction.without_copies(skills)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_COL") == 1 and "HashAggregate(keys=[_parent_row_id" not in plan
