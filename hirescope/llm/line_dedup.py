@@ -8,7 +8,8 @@ characters; in longer ones whole words may differ, so they are cut by words.
 
 The keys of a line grow with the square of t. Very long lines meet under the
 least hashes of their runs of words instead: few changes leave a long stretch
-as it was, and lines that share it also share the least hash inside it.
+as it was, and lines that share it also share the least hash inside it. These
+too meet only lines of similar length.
 """
 
 from __future__ import annotations
@@ -124,6 +125,18 @@ def odd_classes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return (sums[ends] ^ sums[starts]).view(np.int64)
 
 
+def class_sizes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many hashes a line has, and how many of them have each of eight bits set.
+
+    A word or character put in, left out or changed moves none of these numbers
+    by more than one. They tell apart what :func:`odd_classes` can't: long
+    lines, and lines that repeat a few words many times.
+    """
+    sums = np.zeros((len(hashes) + 1, 8), np.int32)
+    np.cumsum(np.unpackbits(hashes.astype(np.uint8)[:, None], axis=1), axis=0, out=sums[1:])
+    return np.column_stack([ends - starts, sums[ends] - sums[starts]]).astype(np.int32)
+
+
 def segment_keys(
     hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, bands: Iterable[tuple[int, int, int]]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -146,28 +159,52 @@ def segment_keys(
                 yield lines, span_hashes(sums, first + shift, size, low << 8 | k)
 
 
-def stretch_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, low: int) -> tuple[np.ndarray, np.ndarray]:
+def stretch_keys(
+    hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, low: int, most: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The same for lines of ``low`` words or more: least hashes of the runs in each stretch.
 
     With t of n words changed, one of the t + 1 stretches between them has at
     least (n - t) / (t + 1) words; it is shortest where one more edit has just
-    been allowed.
+    been allowed. Lines only meet within a band of lengths; those that are just
+    too long for a band, but close to lines in it, have its keys as well.
     """
     stretch = min(-((t := word_edits_allowed(n)) - n) // (t + 1) for n in range(low, low + 2 * WORDS_AN_EDIT))
     lines = np.flatnonzero(ends - starts >= low)
     if not len(lines):
         return lines, np.zeros(0, np.int64)
     run = stretch // 2
-    least = np.lib.stride_tricks.sliding_window_view(run_hashes(hashes, run), stretch - run + 1).min(axis=1)
+    least, size = run_hashes(hashes, run), 1
+    while size < stretch - run + 1:
+        step = min(size, stretch - run + 1 - size)
+        least, size = np.minimum(least[:-step], least[step:]), size + step
     sizes = (ends - starts)[lines] - stretch + 1
     own = np.repeat(lines, sizes)
     least = least[np.arange(len(own)) + np.repeat(starts[lines] - np.cumsum(sizes) + sizes, sizes)]
     new = np.insert((own[1:] != own[:-1]) | (least[1:] != least[:-1]), 0, True)
-    return own[new], least[new]
-
-
-def line_keys(lines: list[str], most: int, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Line numbers, keys, parities and the bits in which these may differ, one entry per key."""
+    own, least = own[new], least[new]
+
+    lows = [low]
+    while lows[-1] <= (ends - starts).max():
+        lows.append(lows[-1] * 5 // 4)
+    words, lows = (ends - starts)[own], np.array(lows)
+    band = np.searchsorted(lows, words, "right") - 1
+    # A changed character may join two words and one between them, so two words fewer.
+    near = (band > 0) & (words < lows[band] + np.maximum(word_edits_allowed(lows[band]), 2 * most))
+    own, least, band = (np.concatenate(x) for x in [(own, own[near]), (least, least[near]), (band, band[near] - 1)])
+    keys = mixed(least.view(np.uint64) + band.astype(np.uint64)).view(np.int64)
+    # A line that repeats itself has some keys several times.
+    order = np.lexsort((keys, own))
+    own, keys = own[order], keys[order]
+    new = np.insert((own[1:] != own[:-1]) | (keys[1:] != keys[:-1]), 0, True)
+    return own[new], keys[new]
+
+
+def line_keys(lines: list[str], most: int, shortest: int, sketched: bool = False) -> tuple[np.ndarray, ...]:
+    """Line numbers and keys, one entry per key.
+
+    If ``sketched``, parities and sizes of the line's classes follow, each with how far it may differ.
+    """
     text = _UNSPACED.sub(r" \1 ", "\n".join(["", *lines, ""])).encode("utf-8", "surrogatepass")
     codes = np.frombuffer(text, np.uint8)
     blank = (codes == 32) | (codes >= 9) & (codes <= 13)
@@ -175,29 +212,35 @@ def line_keys(lines: list[str], most: int, shortest: int) -> tuple[np.ndarray, n
     starts, ends = edges[:-1], edges[1:]
     hashes = token_hashes(text.decode("utf-8", "surrogatepass"), BETWEEN_BLANKS)
     bands = [(low, high, int(word_edits_allowed(low))) for low, high in zip(BANDS, BANDS[1:])]
-    found = [*segment_keys(hashes, starts, ends, bands), stretch_keys(hashes, starts, ends, BANDS[-1])]
+    found = [*segment_keys(hashes, starts, ends, bands), stretch_keys(hashes, starts, ends, BANDS[-1], most)]
     own, keys = (np.concatenate(x) for x in zip(*found))
-    odd = odd_classes(hashes, starts, ends)[own]
-    # A changed character may be a blank, which makes two words of one: three bits.
-    bits = np.maximum(2 * word_edits_allowed(ends - starts), 3 * most)[own]
+    sketches = []
+    if sketched:
+        words = word_edits_allowed(ends - starts)
+        # A changed character may be a blank, which makes two words of one: three bits.
+        odd = odd_classes(hashes, starts, ends), np.maximum(2 * words, 3 * most)
+        sizes = class_sizes(hashes, starts, ends), np.maximum(words, 3 * most)
+        sketches = [x[own] for x in (*odd, *sizes)]
 
     # From so many words on, a line may differ in as many words as characters.
     by_words = WORDS_AN_EDIT * most - WORDS_AN_EDIT // 2 + most
     few = np.flatnonzero(ends - starts <= by_words)
     short = [lines[i] for i in few]
-    sizes = np.array([len(x) for x in short], int)
+    lengths = np.array([len(x) for x in short], int)
     characters = mixed(np.frombuffer("".join(short).encode("utf-32-le", "surrogatepass"), np.uint32) + np.uint64(1))
-    starts, ends = np.cumsum(sizes) - sizes, np.cumsum(sizes)
+    starts, ends = np.cumsum(lengths) - lengths, np.cumsum(lengths)
     lows = [shortest]
-    while lows[-1] <= sizes.max(initial=0):
+    while lows[-1] <= lengths.max(initial=0):
         lows.append(lows[-1] * 5 // 4 + 1)
     found = [*segment_keys(characters, starts, ends, [(a, b, most) for a, b in zip(lows, lows[1:])])]
     if found:
         at, more = (np.concatenate(x) for x in zip(*found))
         own, keys = np.concatenate([own, few[at]]), np.concatenate([keys, ~more])
-        odd = np.concatenate([odd, odd_classes(characters, starts, ends)[at]])
-        bits = np.concatenate([bits, np.full(len(at), 2 * most)])
-    return own, keys, odd, bits
+        if sketched:
+            odd = odd_classes(characters, starts, ends)[at], np.full(len(at), 2 * most)
+            sizes = class_sizes(characters, starts, ends)[at], np.full(len(at), most)
+            sketches = [np.concatenate(x) for x in zip(sketches, (*odd, *sizes))]
+    return own, keys, *sketches
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -230,7 +273,7 @@ def meeting_lines(docs: DataFrame, most: int, shortest: int) -> DataFrame:
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, keys, _, _ = line_keys(batch.column("line").to_pylist(), most, shortest)
+            own, keys = line_keys(batch.column("line").to_pylist(), most, shortest)
             yield pa.RecordBatch.from_arrays([batch.column("line_id").take(pa.array(own)), pa.array(keys)], ["id", "key"])
 
     keys = distinct.filter(F.length("line") >= shortest).select("line_id", "line").mapInArrow(keyed, "id long, key long")
@@ -252,10 +295,13 @@ def near_lines(distinct: DataFrame, most: int, shortest: int) -> DataFrame:
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, keys, odd, bits = line_keys(batch.column("line").to_pylist(), most, shortest)
+            own, keys, odd, bits, sizes, apart = line_keys(batch.column("line").to_pylist(), most, shortest, sketched=True)
             rows = batch.select(["copies", "place", "line_id"]).take(pa.array(own))
-            new = [pa.array(keys), pa.array(odd), pa.array(bits.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([*rows.columns, *new], ["copies", "place", "line_id", "key", "odd", "bits"])
+            starts = np.arange(0, sizes.size + 1, sizes.shape[1], np.int32)
+            new = [keys, odd, bits.astype(np.int32), apart.astype(np.int32)]
+            new = [*map(pa.array, new), pa.ListArray.from_arrays(starts, sizes.ravel())]
+            names = ["copies", "place", "line_id", "key", "odd", "bits", "apart", "sizes"]
+            yield pa.RecordBatch.from_arrays([*rows.columns, *new], names)
 
     @pandas_udf("boolean")
     def close(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -265,8 +311,9 @@ def near_lines(distinct: DataFrame, most: int, shortest: int) -> DataFrame:
 
     def alike(a: str, b: str) -> Column:
         """Checked before texts are fetched: many lines share a segment and differ elsewhere."""
-        apart = F.bit_count(F.col(f"{a}.odd").bitwiseXOR(F.col(f"{b}.odd")))
-        return (F.col(f"{a}.place") < F.col(f"{b}.place")) & (apart <= F.least(f"{a}.bits", f"{b}.bits"))
+        odd = F.bit_count(F.col(f"{a}.odd").bitwiseXOR(F.col(f"{b}.odd"))) <= F.least(f"{a}.bits", f"{b}.bits")
+        apart = F.array_max(F.zip_with(f"{a}.sizes", f"{b}.sizes", lambda x, y: F.abs(x - y)))
+        return (F.col(f"{a}.place") < F.col(f"{b}.place")) & odd & (apart <= F.least(f"{a}.apart", f"{b}.apart"))
 
     def compared(pairs: DataFrame) -> DataFrame:
         one = distinct.select(F.col("line_id").alias("earlier"), F.col("line").alias("line_a"))
@@ -276,9 +323,9 @@ def near_lines(distinct: DataFrame, most: int, shortest: int) -> DataFrame:
 
     place = distinct.schema["place"].dataType.simpleString()
     keys = distinct.select("copies", "place", "line_id", "line").mapInArrow(
-        keyed, f"copies long, place {place}, line_id long, key long, odd long, bits int"
+        keyed, f"copies long, place {place}, line_id long, key long, odd long, bits int, apart int, sizes array<int>"
     )
-    row = F.struct(F.negative("copies").alias("rank"), "place", "line_id", "odd", "bits")
+    row = F.struct(F.negative("copies").alias("rank"), "place", "line_id", "odd", "bits", "apart", "sizes")
     same = Window.partitionBy("key")
     shared = keys.select(
         "key",

@@ -22,7 +22,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.full(n, base, np.uint64))
 
 
-_UP, _DOWN = _powers(_BASE, 1 << 17), _powers(_UNBASE, 1 << 17)
+_UP, _DOWN = _powers(_BASE, 1 << 18), _powers(_UNBASE, 1 << 18)
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:

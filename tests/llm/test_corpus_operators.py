@@ -201,6 +201,21 @@ def test_lines_that_meet_no_other_are_left_out(spark):
     assert {(r.line, r.copies) for r in met.collect()} == {(same, 1), (same + "s", 1), (None, 2)}
 
 
+def test_long_lines_of_other_lengths_or_words_are_not_compared(spark, monkeypatch):
+    base, rows = words(random.Random(9), 90).split(), []
+    for i in range(6):  # one passage in lines of very different lengths, and lines that repeat two words
+        rows.append((i, " ".join(base + [f"own{i}x{j}" for j in range(90 * 2**i - 90)])))
+        rows.append((20 + i, " ".join(["same"] * 100 + [f"other{i}"] * 300)))
+    rows.append((40, rows[-1][1] + " more"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    met = line_dedup.meeting_lines(docs, 1, 20).filter("line IS NOT NULL")
+    assert {r.place.doc_id for r in met.collect()} == {*range(20, 26), 40}
+    # Every pair that is compared counts as close here, so the result shows which were.
+    monkeypatch.setattr(line_dedup, "few_words_differ", lambda a, b: True)
+    found = line_dedup.repeated_lines(docs)
+    assert {r.doc_id for r in found.collect()} == {40}
+
+
 def test_lines_against_brute_force(spark):
     rng = random.Random(5)
     base = ["".join(rng.choice("ab ") for _ in range(rng.randrange(5, 12))) for _ in range(25)]
