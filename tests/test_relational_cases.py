@@ -147,3 +147,11 @@ def test_a_skill_counts_once_per_posting_without_holding_all_rows(spark):
     assert "_row_id" not in "".join(
         line for line in demand._jdf.queryExecution().executedPlan().toString().split("\n") if "HashAggregate" in line
     )
+
+
+def test_skills_are_joined_in_many_small_sorts(spark):
+    postings = raw_postings(spark, [_row("a", "1", "2025-01-02")])
+    named = raw_skills(spark, [("a", 0, "SQL", "1"), ("a", 1, "Go", "1")])
+    asked = Relations(postings, named).asked_skills
+    assert asked.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert "BroadcastHashJoin" not in asked._jdf.queryExecution().executedPlan().toString()
