@@ -155,3 +155,12 @@ def test_skills_are_joined_in_many_small_sorts(spark):
     asked = Relations(postings, named).asked_skills
     assert asked.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
     assert "BroadcastHashJoin" not in asked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_more_skills_make_more_sorts_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(staging, "SKILLS_PER_SORT", 2)
+    postings = raw_postings(spark, [_row(str(n), str(n), "2025-01-02") for n in range(10)])
+    named = raw_skills(spark, [(str(n), i, skill, "1") for n in range(10) for i, skill in enumerate(["SQL", "Go", "SQL"])])
+    asked = Relations(postings, named).asked_skills
+    assert asked.rdd.getNumPartitions() == 15 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert as_set(skills.skill_demand_by(asked, "experience_level"), "skill", "postings") == {("SQL", 10), ("Go", 10)}
