@@ -164,3 +164,9 @@ def test_more_skills_make_more_sorts_not_larger_ones(spark, monkeypatch):
     asked = Relations(postings, named).asked_skills
     assert asked.rdd.getNumPartitions() == 15 > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert as_set(skills.skill_demand_by(asked, "experience_level"), "skill", "postings") == {("SQL", 10), ("Go", 10)}
+
+
+def test_hundreds_of_millions_of_skills_are_dealt_out_without_a_sort(spark):
+    once = staging.distinct_skills(staging.stage_skills(raw_skills(spark, [("a", 0, "SQL", "1")])), 220_000_000)
+    unsorted = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    assert 100 < once.rdd.getNumPartitions() <= unsorted
