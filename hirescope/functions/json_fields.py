stream_file_counts: search and parse each line once

Symptom: Counting the lines of each backfill file took far more CPU time than reading and parsing them.
Evidence: Spark parsed and cleaned each line three times, as the JSON test stood in a later branch of a CASE; the search for lone surrogates cost more than a parse, and naming the type of a value built its whole schema.
Fix: The JSON test comes first, so its parts share one parse; only texts that escape a surrogate or are not UTF-8 are searched; the first character tells an object from a list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1601 -> 431 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 88 -> 4 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 7496 -> 1687 s, shuffle 4.35 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 5.88 GB, longest task 62 -> 8 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 1 GB of input CPU 1449 -> 445 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 50 -> 4 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -34,28 +34,29 @@ def _string_at(json_text: Column, path: str) -> Column:
     )
 
 
-def _single_value_kind(json_text: Column, kind: str) -> Column:
-    """True when the text is exactly one JSON value of the given kind.
+def _is_single_value(json_text: Column, opening: str) -> Column:
+    """True when the text is exactly one JSON value and begins with ``opening``.
 
     Spark's parser stops after the first complete value and ignores what
     follows, so the text is parsed as the first element of a list that ends
     with a 0. Anything else after the value breaks the list, closes it before
-    the 0, or pushes the 0 further back.
+    the 0, or pushes the 0 further back. The first character tells an object
+    from a list, without a schema of the whole value.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(",0]")))
-    first, end, more = (F.try_variant_get(wrapped, f"$[{i}]", "variant") for i in range(3))
-    ok = end.isNotNull() & more.isNull() & F.schema_of_variant(first).startswith(kind)
-    return F.coalesce(ok, F.lit(False))
+    end, more = (F.try_variant_get(wrapped, f"$[{i}]", "variant") for i in (1, 2))
+    opens = F.ltrim(json_text, F.lit(" \t\r\n")).startswith(opening)
+    return F.coalesce(opens & end.isNotNull() & more.isNull(), F.lit(False))
 
 
 def is_json_object(json_text: Column) -> Column:
     """True when the text parses as one complete JSON object and nothing else."""
-    return _single_value_kind(json_text, "OBJECT")
+    return _is_single_value(json_text, "{")
 
 
 def is_json_array(json_text: Column) -> Column:
     """True when the text parses as one complete JSON array and nothing else."""
-    return _single_value_kind(json_text, "ARRAY")
+    return _is_single_value(json_text, "[")
 
 
 def object_elements(json_text: Column) -> Column:

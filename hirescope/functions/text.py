@@ -19,9 +19,14 @@ def delete_lone_surrogates(json_text: Column) -> Column:
     """Delete escaped lone surrogates (which UTF-8 cannot encode) from JSON text.
 
     Valid surrogate pairs, an escaped backslash followed by ``u`` and all other
-    characters are kept. Applying it twice equals applying it once.
+    characters are kept; bytes that are not UTF-8 become U+FFFD. Applying it twice
+    equals applying it once. The regular expression costs more than parsing the
+    text, so only texts that it can change are searched.
     """
-    return F.regexp_replace(json_text, _LONE_SURROGATE, "$1")
+    escaped = F.contains(json_text, F.lit(r"\ud")) | F.contains(json_text, F.lit(r"\uD"))
+    return F.when(
+        escaped | ~F.is_valid_utf8(json_text), F.regexp_replace(json_text, _LONE_SURROGATE, "$1")
+    ).otherwise(json_text)
 
 
 def stable_key(*parts: Column) -> Column:

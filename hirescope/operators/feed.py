@@ -250,10 +250,14 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def line_status(line: Column) -> Column:
-    """'posting', 'empty' (blank) or 'malformed' for a JSON Lines line."""
+    """'posting', 'empty' (blank) or 'malformed' for a JSON Lines line.
+
+    The JSON test comes first: Spark shares the parsed text among the parts of
+    a first condition, but parses it again for each part of a later one.
+    """
     return (
-        F.when(F.coalesce(line, F.lit("")).rlike(r"^\s*$"), "empty")
-        .when(is_json_object(delete_lone_surrogates(line)), "posting")
+        F.when(is_json_object(delete_lone_surrogates(line)), "posting")
+        .when(F.coalesce(line, F.lit("")).rlike(r"^\s*$"), "empty")
         .otherwise("malformed")
     )
 

@@ -91,7 +91,9 @@ def test_first_string_element(spark, field, want):
         (r'"😀"', r'"😀"'),
         (r'"\\ud800"', r'"\\ud800"'),
         ('"�"', '"�"'),
+        (r'"a\uDFFFb\uD83D\uDE00"', r'"ab\uD83D\uDE00"'),
         ("", ""),
+        (None, None),
     ],
 )
 def test_delete_lone_surrogates(spark, text, want):
@@ -100,11 +102,18 @@ def test_delete_lone_surrogates(spark, text, want):
     assert _one(spark, delete_lone_surrogates, once) == once
 
 
+def test_bytes_that_are_no_text_are_replaced(spark):
+    # A byte that is not UTF-8, made up for the test.
+    cut = spark.range(1).select(F.expr("cast(unhex('22C322') as string)").alias("t"))
+    assert cut.select(F.hex(delete_lone_surrogates(F.col("t")))).first()[0] == "22EFBFBD22"
+
+
 @pytest.mark.parametrize(
     "text,obj,arr",
     [('{"a":1}', True, False), ('{"a":1} x', False, False), ('{"a":', False, False),
      ("[1,2]", False, True), ("[1] junk", False, False), ('"s"', False, False), ("", False, False),
-     ('{"a":1}{"b":2}', False, False)],
+     ('{"a":1}{"b":2}', False, False), (' \t\r\n{"a":1}', True, False), ("\n[{}]", False, True),
+     ('\u00a0{"a":1}', False, False), (None, False, False)],
 )
 def test_shape_checks(spark, text, obj, arr):
     assert _one(spark, is_json_object, text) is obj

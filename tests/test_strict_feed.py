@@ -52,6 +52,16 @@ def test_lone_surrogates_in_malformed_lines_stay_and_tell_lines_apart(spark):
     assert feed.shape_lines(_lines(spark, rows)).select("_row_id").distinct().count() == 2
 
 
+def test_lines_are_graded_with_one_parse_each(spark):
+    lines = spark.range(1).select(F.col("id").cast("string").alias("line"))
+    graded = lines.select(feed.line_status(F.col("line")))
+    code = graded._jdf.queryExecution().debug().codegenToSeq().apply(0)._2()
+    assert code.count(".variant.VariantExpressionEvalUtils.parseJson(") == 1
+    texts = [None, "", " \n", "\u2028", "7", "[{}]", '{"id":', "{}", ' {"id":1}\n', r"\ud800"]
+    found = _lines(spark, [("f", i, x) for i, x in enumerate(texts)]).select(feed.line_status(F.col("line")))
+    assert [r[0] for r in found.collect()] == ["empty"] * 4 + ["malformed"] * 3 + ["posting"] * 2 + ["malformed"]
+
+
 def test_rejected_files_are_stored_once(spark, scratch):
     files = [("a", utc(2025, 6, 2), [{"id": "1"}]), ("b", utc(2025, 6, 2), {"message": "quota"})]
     for _ in range(2):
