ingest_feed_stream: read and parse each batch once

Symptom: Each micro-batch was read and its lines parsed twice: once for postings and skills, once more for the quarantine.
Evidence: The quarantine was computed from the batch itself, not from the stored parsed lines: a second scan of 100,000 rows for 1,551 bad lines. The stored rows also held each line's text twice.
Fix: All lines are shaped once with their status; postings, skills and the quarantine are read from that result, in which only quarantined lines keep their text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1539 -> 879 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 11.15 -> 2.82 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 7611 -> 3451 s, shuffle 6.44 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 66.88 -> 16.89 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 1 GB of input CPU 1592 -> 905 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 11.15 -> 2.82 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -263,9 +263,12 @@ def line_status(line: Column) -> Column:
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
-    """Lines that cannot become postings: blank, or not one complete JSON object."""
-    graded = lines.withColumn("reason", line_status(F.col("line")))
-    return where_once(graded, F.col("reason") != "posting").select("file_name", "line_no", "reason", "line")
+    """Lines that cannot become postings: blank, or not one complete JSON object.
+
+    Lines that have their status in ``reason`` already are not graded again.
+    """
+    graded = lines if "reason" in lines.columns else lines.withColumn("reason", line_status(F.col("line")))
+    return where_once(graded.select("file_name", "line_no", "reason", "line"), F.col("reason") != "posting")
 
 
 def posting_lines(lines: DataFrame) -> DataFrame:
@@ -274,13 +277,23 @@ def posting_lines(lines: DataFrame) -> DataFrame:
     return where_once(clean, is_json_object(F.col("_text"))).withColumn("_text", hold_decimals(F.col("_text")))
 
 
-def shape_lines(lines: DataFrame) -> DataFrame:
+def graded_lines(lines: DataFrame) -> DataFrame:
+    """All lines with their status as ``reason``; only postings have a ``_text``, as in ``posting_lines``."""
+    graded = lines.withColumns(
+        {"_text": delete_lone_surrogates(F.col("line")), "reason": line_status(F.col("line"))}
+    )
+    return graded.withColumn("_text", F.when(F.col("reason") == "posting", hold_decimals(F.col("_text"))))
+
+
+def shape_lines(lines: DataFrame, every_line: bool = False) -> DataFrame:
     """Posting lines with their fields and a row id per distinct line of a file.
 
     Identical lines of one file share a row id (a repeated export line is the
-    same version); different lines or files never do.
+    same version); different lines or files never do. With ``every_line`` the
+    other lines stay, without fields, and ``reason`` tells them apart, so
+    postings and quarantined lines come from one pass.
     """
-    clean = posting_lines(lines)
+    clean = graded_lines(lines) if every_line else posting_lines(lines)
     return assign_row_id(project_fields(clean, "_text"), "file_name", "line")
 
 

@@ -108,19 +108,30 @@ def stream_load_id(name: str, batch_id: int) -> str:
 
 def ingest_batch(batch: DataFrame, batch_id: int, history_root: str, quarantine_path: str,
                  name: str = "backfill") -> None:
-    """Shape one micro-batch of lines and write it as one load of the raw history."""
+    """Shape one micro-batch of lines and write it as one load of the raw history.
+
+    The batch is read and parsed once, for both tables and the quarantine.
+    """
     load = F.lit(stream_load_id(name, batch_id))
     extracted = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    shaped = feed.shape_lines(batch).persist()
+    is_posting = F.col("reason") == "posting"
+    # A posting is stored by its fields, so only quarantined lines keep their text.
+    lines = (
+        feed.shape_lines(batch, every_line=True)
+        .withColumn("line", F.when(~is_posting, F.col("line")))
+        .drop("_text")
+        .persist()
+    )
     try:
+        shaped = lines.filter(is_posting)
         none = F.lit(None).cast("string")
         postings = feed.raw_posting_rows(shaped, load, extracted, none, none)
         skills = feed.raw_skill_rows(shaped, load)
         sinks.append_raw(postings, skills, history_root)
-        quarantined = feed.quarantine_lines(batch).withColumn("_load_id", load)
+        quarantined = feed.quarantine_lines(lines).withColumn("_load_id", load)
         sinks.write_partitions(quarantined, quarantine_path, "_load_id")
     finally:
-        shaped.unpersist()
+        lines.unpersist()
 
 
 def ingest_feed_stream(

@@ -69,6 +69,31 @@ def test_stream_ingest_restart_equals_batch(spark, scratch, landing):
     assert "Birch" in orgs
 
 
+def test_a_batch_is_read_once_for_postings_skills_and_quarantine(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [*LINES, ("d.jsonl", 1, None), (None, 2, _line("4", None)), (None, None, "\\ud800")]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), FEED_LINES_SCHEMA)
+    backfill.ingest_batch(batch, 0, scratch, os.path.join(scratch, "quarantine"))
+    assert read.value == len(rows)
+    lines = spark.createDataFrame(rows, FEED_LINES_SCHEMA)
+    postings, skills = sinks.read_history(spark, scratch)
+    none = F.lit(None).cast("string")
+    alone = feed.raw_posting_rows(feed.shape_lines(lines), none, F.lit(None).cast("timestamp"), none, none)
+    kept = [c for c in alone.columns if c not in ("_load_id", "extraction_timestamp")]
+    as_rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    assert as_rows(postings.select(kept)) == as_rows(alone.select(kept))
+    columns = ["_parent_row_id", "_position", "value"]
+    assert as_rows(skills.select(columns)) == as_rows(feed.raw_skill_rows(feed.shape_lines(lines), none).select(columns))
+    bad = spark.read.parquet(os.path.join(scratch, "quarantine")).drop("_load_id")
+    assert as_rows(bad) == as_rows(feed.quarantine_lines(lines))
+    assert (postings.count(), bad.count()) == (7, 5)
+
+
 def _run(spark, scratch, path, partial, combine):
     out = os.path.join(scratch, "partials")
     backfill.run_partials(spark, path, out, os.path.join(scratch, "ck"), partial)
