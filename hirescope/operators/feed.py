restart_feed_stream: count the expected rows in one pass

Symptom: To tell how many rows a complete ingest must write, all lines were read and parsed twice.
Evidence: Expected postings and expected skills were two aggregations, each with its own scan and parse of 100,000 lines.
Fix: The skill split can keep postings that have no skills, so one aggregation counts both postings and skills.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1685 -> 885 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 3.10 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 9684 -> 3636 s, shuffle 6.44 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 66.40 -> 18.57 GB, longest task 70 -> 28 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 1 GB of input CPU 1716 -> 892 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 3.10 GB, longest task 40 -> 17 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -174,15 +174,14 @@ def raw_posting_rows(
     return stamped.select(*[exprs.get(c, F.col(c)).alias(c) for c in RAW_POSTING_COLUMNS])
 
 
-def split_skill_rows(shaped: DataFrame, key_cols: list[str]) -> DataFrame:
+def split_skill_rows(shaped: DataFrame, key_cols: list[str], keep_parents: bool = False) -> DataFrame:
     """One child row per element of ``skill_list``: keys, ``position``, ``skill``.
 
-    Repeats and NULL elements are kept; an empty, absent or NULL list gives no rows.
+    Repeats and NULL elements are kept; an empty, absent or NULL list gives no rows,
+    or with ``keep_parents`` one row without a position.
     """
-    return shaped.select(
-        *key_cols,
-        F.posexplode("skill_list").alias("position", "skill"),
-    )
+    split = F.posexplode_outer if keep_parents else F.posexplode
+    return shaped.select(*key_cols, split("skill_list").alias("position", "skill"))
 
 
 def raw_skill_rows(shaped: DataFrame, load: Column) -> DataFrame:

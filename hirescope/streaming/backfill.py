@@ -176,13 +176,17 @@ def history_counts(spark: SparkSession, history_root: str) -> DataFrame:
 
 
 def expected_counts(lines: DataFrame) -> DataFrame:
-    """Rows a complete ingest of ``lines`` must write: ``(k, v)`` long form."""
-    shaped = feed.shape_lines(lines)
-    p = shaped.agg(F.count(F.lit(1)).alias("expected_posting_rows"))
-    s = feed.split_skill_rows(shaped, ["_row_id"]).agg(F.count(F.lit(1)).alias("expected_skill_rows"))
-    return p.unpivot([], ["expected_posting_rows"], "k", "v").unionByName(
-        s.unpivot([], ["expected_skill_rows"], "k", "v")
+    """Rows a complete ingest of ``lines`` must write: ``(k, v)`` long form.
+
+    Both counts come from one pass: each posting has one row that is its first
+    skill or has no position.
+    """
+    skills = feed.split_skill_rows(feed.shape_lines(lines), ["_row_id"], keep_parents=True)
+    counts = skills.agg(
+        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("expected_posting_rows"),
+        F.count("position").alias("expected_skill_rows"),
     )
+    return counts.unpivot([], counts.columns, "k", "v")
 
 
 # ---------------------------------------------------------------------------

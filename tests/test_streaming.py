@@ -69,6 +69,18 @@ def test_stream_ingest_restart_equals_batch(spark, scratch, landing):
     assert "Birch" in orgs
 
 
+def test_expected_rows_are_counted_in_one_pass(spark, landing):
+    _, path = landing
+    # Skill lists made up for the test: none, empty, NULL elements only, and text instead of a list.
+    odd = ["{}", '{"ai_key_skills": []}', '{"ai_key_skills": [null, null]}', '{"ai_key_skills": "[1]"}', None]
+    spark.createDataFrame([("d.jsonl", i, x) for i, x in enumerate(odd)], FEED_LINES_SCHEMA).write.mode("append").parquet(path)
+    counts = backfill.expected_counts(spark.read.schema(FEED_LINES_SCHEMA).parquet(path))
+    assert dict(counts.collect()) == {"expected_posting_rows": 10, "expected_skill_rows": 8}
+    assert counts._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    none = backfill.expected_counts(spark.createDataFrame([], FEED_LINES_SCHEMA))
+    assert dict(none.collect()) == {"expected_posting_rows": 0, "expected_skill_rows": 0}
+
+
 def test_a_batch_is_read_once_for_postings_skills_and_quarantine(spark, scratch):
     read = spark.sparkContext.accumulator(0)
 
